@@ -13,28 +13,40 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+_TYPES = {"bigint": LongType(), "string": StringType(), "double": DoubleType(), "timestamp_ntz": TimestampNTZType()}
+
+
+def _schema(text: str) -> StructType:
+    """A schema from ``"name type, name type, ..."`` (built without a running session)."""
+    fields = []
+    for part in text.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
+
 
 SCHEMAS: dict[str, StructType] = {
-    "activities": StructType.fromDDL(
+    "activities": _schema(
         "activity_id bigint, iati_identifier string, title string, region string, country string, "
         "country_code string, sector string, modality string, status string, planned_years double, "
         "actual_years double, delay_years double, opened_at timestamp_ntz, value_usd double, "
         "lat double, lon double, last_updated timestamp_ntz"
     ),
-    "commitments": StructType.fromDDL(
+    "commitments": _schema(
         "activity_id bigint, txn_ref string, txn_date string, region string, country string, "
         "country_code string, modality string, sector string, value_usd double, currency string, "
         "published_at timestamp_ntz"
     ),
-    "disbursements": StructType.fromDDL(
+    "disbursements": _schema(
         "disbursement_id bigint, activity_id bigint, paid_at timestamp_ntz, channel string, "
         "value_usd double, currency string, recorded_at timestamp_ntz"
     ),
-    "countries": StructType.fromDDL(
+    "countries": _schema(
         "country_code string, country_name string, region string, centroid_lat double, centroid_lon double"
     ),
-    "sectors": StructType.fromDDL("sector_code bigint, sector_name string, sector_group string"),
+    "sectors": _schema("sector_code bigint, sector_name string, sector_group string"),
 }
 
 # Columns the dashboard jobs cannot run without.  Disbursements may have any schema.

@@ -88,9 +88,13 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False, l
     """Per column: position, type, rows, missing values, distinct values and range.
 
     Missing is NULL, and NaN in floating-point columns.  One aggregation pass
-    computes every column.  With ``approximate`` the distinct counts come from
-    HLL sketches (about 1.6% error at ``lg_k`` 12, exact on small sets) and the
-    range is left out.
+    computes rows, missing counts and ranges for every column.  Exact distinct
+    counts run as one branch per column; column pruning makes each branch read
+    only its own column, and each partially de-duplicates before its shuffle
+    (rather than copying every row once per column, as several count-distincts
+    in one aggregation would).  With ``approximate`` the distinct counts come
+    from HLL sketches in the single pass (about 1.6% error at ``lg_k`` 12, exact
+    on small sets) and the range is left out.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -99,7 +103,6 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False, l
         if approximate:
             aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(f), lg_k)).alias(f"_nd{i}"))
         else:
-            aggs.append(F.count_distinct(_clean(f)).alias(f"_nd{i}"))
             aggs.append(F.min(_clean(f)).cast("string").alias(f"_min{i}"))
             aggs.append(F.max(_clean(f)).cast("string").alias(f"_max{i}"))
     one = df.agg(*aggs)
@@ -116,13 +119,23 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False, l
         if approximate:
             parts.append(F.col(f"_nd{i}").cast("bigint").alias("approx_distinct"))
         else:
-            parts += [
-                F.col(f"_nd{i}").cast("bigint").alias("n_distinct"),
-                F.col(f"_min{i}").alias("min_value"),
-                F.col(f"_max{i}").alias("max_value"),
-            ]
+            parts += [F.col(f"_min{i}").alias("min_value"), F.col(f"_max{i}").alias("max_value")]
         entries.append(F.struct(*parts))
-    return one.select(F.inline(F.array(*entries)))
+    profile = one.select(F.inline(F.array(*entries)))
+    if approximate:
+        return profile
+    counts = [
+        df.select(_clean(f).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        .agg(F.count(F.lit(1)).alias("n_distinct")).select(F.lit(f.name).alias("column_name"), "n_distinct")
+        for f in fields
+    ]
+    distinct = reduce(lambda a, b: a.unionByName(b), counts)
+    # One row per column on each side.
+    joined = profile.join(F.broadcast(distinct), "column_name")
+    return joined.select(
+        "table_name", "column_name", "position", "data_type", "n_rows", "n_missing",
+        F.col("n_distinct").cast("bigint").alias("n_distinct"), "min_value", "max_value",
+    )
 
 
 def page_rows(df: DataFrame, order_by: str, offset: int, limit: int) -> DataFrame:

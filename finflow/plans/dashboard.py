@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,22 +28,30 @@ PAGES = {
 }
 
 
-def refresh_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, pages=None) -> DataFrame:
+def _publish(spark: SparkSession, data_dir: str, target: str, name: str, job):
+    path = posixpath.join(target, name)
+    try:
+        job(spark, data_dir).write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count()
+    except Exception:  # a broken page must not stop the others
+        log.exception("page %s failed", name)
+        return None
+
+
+def refresh_dashboard_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pages=None, parallel: int = 4
+) -> DataFrame:
     """Validate the inputs, then write each page table under its name.
 
-    Pages are independent: one that fails is logged and left out, and the
-    others are still written.  Returns one row per written table with its row
-    count, read back from the written files.
+    Pages are independent Spark jobs, submitted from ``parallel`` threads so
+    that small pages share the cluster instead of queueing.  A page that fails
+    is logged and left out; the others are still written.  Returns one row per
+    written table with its row count, read back from the written files.
     """
     load_portfolio_tables(spark, data_dir)
     target = out_dir or shared_dir(spark, "dashboard")
-    written = []
-    for name, job in (pages or PAGES).items():
-        path = posixpath.join(target, name)
-        try:
-            job(spark, data_dir).write.mode("overwrite").parquet(path)
-        except Exception:  # a broken page must not stop the others
-            log.exception("page %s failed", name)
-            continue
-        written.append((name, spark.read.parquet(path).count()))
+    todo = list((pages or PAGES).items())
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(lambda item: _publish(spark, data_dir, target, *item), todo))
+    written = [r for r in results if r is not None]
     return spark.createDataFrame(written, "table_name string, n_rows bigint")

@@ -92,3 +92,24 @@ def quarter_index(time) -> Column:
 def quarter_end(qindex) -> Column:
     """Last day of the quarter with the given quarter index."""
     return period_end(qindex, "quarter")
+
+
+def calendar_parts(df, time: str):
+    """Adds year, quarter, month and half (1 for January-June, 2 otherwise) of ``time``."""
+    t = F.col(time)
+    return df.select(
+        "*",
+        F.year(t).alias("year"),
+        F.quarter(t).alias("quarter"),
+        F.month(t).alias("month"),
+        (F.floor((F.month(t) - 1) / 6) + 1).cast("int").alias("half"),
+    )
+
+
+def coerce_time(df, col: str, strict: bool = True, out: str | None = None):
+    """Convert a text column of ISO dates (optionally with a midnight time) to a date column.
+
+    With ``strict`` an unreadable non-NULL text fails the query; otherwise it becomes NULL.
+    """
+    parse = strict_iso_date if strict else iso_date
+    return df.withColumn(out or col, parse(col))

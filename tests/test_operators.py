@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from finflow.functions.dates import iso_date, strict_iso_date
+from finflow.functions.dates import calendar_parts, coerce_time, iso_date, strict_iso_date
 from finflow.operators.composition import category_mix, top_categories
 from finflow.operators.geo import geo_centre, geo_clusters, geo_points
 from finflow.operators.periods import period_growth, period_totals
@@ -185,3 +185,11 @@ def test_repartitioning_changes_nothing(spark, commitments):
     a = period_totals(kept, "txn_on", "value_usd", "month").orderBy("period_end").collect()
     b = period_totals(kept.repartition(7), "txn_on", "value_usd", "month").orderBy("period_end").collect()
     assert a == b and not any(math.isnan(r.value_usd) for r in a)
+
+
+def test_calendar_parts_and_coercion(spark):
+    df = spark.createDataFrame([("2021-08-15",), ("not a date",)], "s string")
+    parts = calendar_parts(coerce_time(df, "s", strict=False, out="d").where(F.col("d").isNotNull()), "d").first()
+    assert (parts.year, parts.quarter, parts.month, parts.half) == (2021, 3, 8, 2)
+    with pytest.raises(Exception):
+        coerce_time(df, "s").collect()

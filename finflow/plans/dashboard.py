@@ -55,3 +55,20 @@ def refresh_dashboard_tables(
         results = list(pool.map(lambda item: _publish(spark, data_dir, target, *item), todo))
     written = [r for r in results if r is not None]
     return spark.createDataFrame(written, "table_name string, n_rows bigint")
+
+
+# Reference SQL (DuckDB): the row count of each page, from the pages' own reference SQL.
+REFRESH_DASHBOARD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql})"
+    for name, sql in {
+        "planned_vs_actual": execution.PLANNED_VS_ACTUAL_SQL,
+        "flows_by_year": flows.FLOWS_BY_YEAR_SQL,
+        "sector_mix_by_year": sectors.SECTOR_MIX_BY_YEAR_SQL,
+        "growth_by_scope": growth.GROWTH_BY_SCOPE_SQL,
+        "monthly_opened_value": execution.MONTHLY_OPENED_VALUE_SQL,
+        "project_map_points": geography.PROJECT_MAP_POINTS_SQL,
+        "map_centre": geography.MAP_CENTRE_SQL,
+        "activity_correlations": geography.ACTIVITY_CORRELATIONS_SQL,
+        "duration_by_modality": execution.DURATION_BY_MODALITY_SQL,
+    }.items()
+)

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from finflow.plans import execution, explore, flows, geography, growth, ledger, quality, sectors, totals_page
+from finflow.plans import dashboard, execution, explore, flows, geography, growth, ledger, quality, sectors, totals_page
 
 CASES = [
     (flows, "flows_by_year"),
@@ -71,3 +71,8 @@ def test_writing_jobs_match_reference_sql(spark, sf001, out_dir, module, name):
     fn = getattr(module, name)
     df = fn(spark, sf001, out_dir) if name != "publish_flow_marts" else fn(spark, sf001, out_dir + "/marts")
     assert_same(df, sf001, getattr(module, name.upper() + "_SQL"))
+
+
+def test_dashboard_refresh_counts(spark, sf001, out_dir):
+    df = dashboard.refresh_dashboard_tables(spark, sf001, out_dir)
+    assert_same(df, sf001, dashboard.REFRESH_DASHBOARD_TABLES_SQL)

@@ -151,14 +151,15 @@ class Selection:
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Sorted distinct non-NULL values of ``col``, numbered from 1 in ascending order."""
-    vals = df.select(F.col(col).alias("value")).where(F.col("value").isNotNull()).distinct()
-    # The distinct set of a picker column is small; numbering needs one ordered pass.
-    from pyspark.sql import Window
+    """Sorted distinct non-NULL values of ``col``, numbered from 1 in ascending (binary) order.
+
+    Numbering uses global positions over a range-sorted copy, so even a column
+    with very many distinct values is never gathered into one task.
+    """
+    from finflow.operators.stats import global_positions
 
-    return vals.select(
-        F.row_number().over(Window.orderBy(F.col("value"))).cast("int").alias("position"), "value"
-    )
+    vals = df.select(F.col(col).alias("value")).where(F.col("value").isNotNull()).distinct()
+    return global_positions(vals, ["value"]).select(F.col("position").cast("int").alias("position"), "value")
 
 
 def value_bounds(df: DataFrame, cols) -> DataFrame:

@@ -42,6 +42,25 @@ def ordered_values(df: DataFrame, by, value: str) -> DataFrame:
     return ordered.withColumn("_rid", F.monotonically_increasing_id())
 
 
+def global_positions(df: DataFrame, order_cols, out: str = "position") -> DataFrame:
+    """Adds the 1-based position of each row in the global order of ``order_cols``.
+
+    The rows are range-sorted (no single task sees them all) and checkpointed;
+    each row's position is its partition's offset plus its place in the
+    partition.  The offsets table has one row per partition, so it is broadcast.
+    """
+    ordered = df.orderBy(*order_cols).checkpoint(eager=True).withColumn("_rid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_rid"), _LOCAL_BITS)
+    local = F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK))
+    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_c"), F.min(local).alias("_lo"))
+    offsets = counts.withColumn(
+        "_start", F.coalesce(F.sum("_c").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    placed = ordered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    pos = F.col("_start") + (F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK)) - F.col("_lo")) + 1
+    return placed.select(pos.cast("bigint").alias(out), *df.columns)
+
+
 def _positions(ordered: DataFrame, by) -> DataFrame:
     """Per (partition, group): rows, first local row number and the group's start offset and size."""
     by = list(by)

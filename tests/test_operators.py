@@ -193,3 +193,11 @@ def test_calendar_parts_and_coercion(spark):
     assert (parts.year, parts.quarter, parts.month, parts.half) == (2021, 3, 8, 2)
     with pytest.raises(Exception):
         coerce_time(df, "s").collect()
+
+
+def test_global_positions_number_rows_across_partitions(spark):
+    from finflow.operators.stats import global_positions
+
+    df = spark.range(0, 3000).select((F.col("id") * 7 % 3000).alias("v")).repartition(9)
+    got = global_positions(df, ["v"]).orderBy("position").collect()
+    assert [r.position for r in got] == list(range(1, 3001)) and [r.v for r in got] == list(range(3000))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -54,3 +55,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 <
 def words_of(text: str | None) -> list[bytes]:
     """The text's words as UTF-8: runs of anything but ASCII white space."""
     return text.encode().split() if text else []
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder in the shared checkpoint folder and read it back."""
+    context = df.sparkSession.sparkContext
+    base = df.sparkSession.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

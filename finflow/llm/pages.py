@@ -92,7 +92,7 @@ class _Tree:
         return self.inherited([t in ("article", "main") for t in self.tag])
 
     def branches(self) -> list[tuple[str, int, int]]:
-        """Path, content and presentation of every element outside the main text."""
+        """Path, content and presentation of every block outside the main text."""
         contents: list[list[str]] = [[] for _ in self.tag]
         children: list[list[str]] = [[] for _ in self.tag]
         for piece in self.text:
@@ -106,7 +106,8 @@ class _Tree:
         main = self.main()
         for i in range(len(self.tag) - 1, 0, -1):
             holds_main[self.parent[i]] |= main[i] or holds_main[i]
-        return [(self.path[i], digest(contents[i]), digest(children[i])) for i in range(1, len(self.tag)) if not main[i] and not holds_main[i]]
+        return [(self.path[i], digest(contents[i]), digest(children[i])) for i in range(1, len(self.tag))
+                if not (main[i] or holds_main[i] or self.tag[i] in _INLINE)]
 
     def kept(self, common: set[str]) -> str:
         """The main text without the branches in ``common`` and those that name another purpose."""

@@ -9,10 +9,10 @@ from finflow.llm.tables import checkpointed, read
 
 #: Each rule rejects documents whose share is above its cutoff.
 RULES = {
-    "symbols": F.col("n_symbols") / F.col("word_chars"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
-    "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
-    "capitals": F.col("n_capitals") / F.col("word_chars"),
+    "symbols": "try_divide(n_symbols, word_chars)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "capitals": "try_divide(n_capitals, word_chars)",
 }
 #: Fixed before any label is seen, so that the number of tests is known.
 CUTOFFS = tuple(x / 20 for x in range(1, 20))
@@ -112,7 +112,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **promise: float) -> DataF
     measured = text_measures(docs.select("doc_id", "text", F.col("lang").alias("stratum")))
     measured = checkpointed(measured.select("row.doc_id", F.coalesce("row.stratum", F.lit("")).alias("stratum"), "measures.*"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    shares = measured.withColumn("base_failed", failed).withColumns(RULES)
+    shares = measured.withColumn("base_failed", failed).withColumns({rule: F.expr(share) for rule, share in RULES.items()})
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"))
     cutoffs = certified_cutoffs(shares.where("not base_failed").join(marks, "doc_id"), **promise)
     limits = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))

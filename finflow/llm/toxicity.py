@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -159,15 +161,18 @@ def fit_tagger(texts: list[str], toxic: list[bool], weight: list[float], rounds:
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_each: int = 1000, most_bytes: int = 32_000) -> Tagger:
     """Fit on up to ``most_each`` toxic and clean documents of at most ``most_bytes``, chosen by a hash of their id."""
     marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.where(F.octet_length("text") <= most_bytes).select("doc_id", "text").join(marks, "doc_id")
-    counts = dict(rows.groupBy("toxic").count().collect())
-    texts, toxic, weight = [], [], []
-    for label, total in sorted(counts.items()):
-        part = rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most_each)
-        mine = [r["text"] for r in part.select("text").collect()]
-        texts += mine
-        toxic += [label == 1] * len(mine)
-        weight += [total / sum(counts.values()) * min(1, 2000 / len(mine))] * len(mine)
+    short = docs.where(F.octet_length("text") <= most_bytes)
+    ids = short.select("doc_id").join(marks, "doc_id")
+    counts = dict(ids.groupBy("toxic").count().collect())
+    chosen = [ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_each) for label in counts]
+    if not chosen:
+        return fit_tagger([], [], [])
+    # Ids are chosen first, so that only the sample's texts travel.
+    sample = short.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.union, chosen).distinct()), "doc_id")
+    rows = sorted(sample.select("doc_id", "text", "toxic").limit(2 * most_each * len(counts)).collect())
+    texts, toxic = [r["text"] for r in rows], [r["toxic"] == 1 for r in rows]
+    taken = Counter(r["toxic"] for r in rows)
+    weight = [counts[r["toxic"]] / sum(counts.values()) * min(1, 2000 / taken[r["toxic"]]) for r in rows]
     return fit_tagger(texts, toxic, weight)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Accepted transaction date texts: a calendar date, optionally followed by a
 # midnight time.  Anything else (other formats, other times, surrounding white
 # space) is unreadable.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?\z"
 
 # Months per period for each calendar grain.
 GRAIN_MONTHS = {"year": 12, "half": 6, "quarter": 3, "month": 1}

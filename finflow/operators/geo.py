@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finflow.functions.geo import grid_width, mercator_cell_x, mercator_cell_y
@@ -55,21 +55,58 @@ def valid_locations(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFr
     )
 
 
-def kmeans_locations(df: DataFrame, k: int = 8, key: str = "activity_id", seed: int = 42, max_iter: int = 300) -> DataFrame:
+def _nearest(centres: list[tuple[float, float]]) -> Column:
+    """Number of the closest centre (the first of equals) and the squared distance to it."""
+    return F.array_min(F.array(*[
+        F.struct((F.pow(F.col("lat") - la, 2) + F.pow(F.col("lon") - lo, 2)).alias("distance"), F.lit(i).alias("cluster"))
+        for i, (la, lo) in enumerate(centres)]))
+
+
+def kmeans_locations(df: DataFrame, k: int = 8, key: str = "activity_id", seed: int = 42, warm_up: int = 20) -> DataFrame:
     """Cluster project locations with k-means (Euclidean in degrees) run to a fixed point.
 
-    Spark ML's k-means runs Lloyd iterations as distributed jobs (assignment in
-    the executors, one small aggregate of k centres per iteration).  With zero
-    tolerance it stops only when no centre moves.  The returned centres are then
-    recomputed as the exact means of the assigned points.
+    Spark ML's k-means finds good centres in ``warm_up`` rounds.  From there points
+    are assigned and centres set to the means of their points until no point changes
+    its cluster, however many rounds that takes; each round is one aggregation to k
+    rows.  A cluster that empties gets the point farthest from its centre.  With
+    fewer than ``k`` distinct points each one is a cluster.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    pts = valid_locations(df).select(key, "lat", "lon")
-    feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster").fit(feats)
-    assigned = model.transform(feats).select(key, "lat", "lon", F.col("cluster").cast("int").alias("cluster"))
-    centres = assigned.groupBy("cluster").agg(F.avg("lat").alias("centre_lat"), F.avg("lon").alias("centre_lon"))
-    # At most k centre rows: the join is broadcast.
-    return assigned.join(F.broadcast(centres), "cluster").select(key, "cluster", "centre_lat", "centre_lon")
+    pts = valid_locations(df).select(key, F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"))
+    distinct = pts.select("lat", "lon").distinct().limit(k).collect()
+    if len(distinct) < k:
+        centres = sorted((r["lat"], r["lon"]) for r in distinct)
+    else:
+        feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
+        centres = [tuple(map(float, c)) for c in KMeans(k=k, seed=seed, maxIter=warm_up).fit(feats).clusterCenters()]
+        centres += [None] * (k - len(centres))
+    return settle_clusters(pts, centres).select(key, "cluster", "centre_lat", "centre_lon")
+
+
+def settle_clusters(pts: DataFrame, centres: list[tuple[float, float] | None]) -> DataFrame:
+    """``pts`` (``lat``, ``lon``) with the cluster and centre that they settle in from ``centres``; None stands for an empty cluster."""
+    before = None
+    while centres:
+        live = [c for c in centres if c is not None]
+        near = pts.select("lat", "lon", _nearest(live).alias("near"))
+        if before is not None:
+            near = near.withColumn("moved", _nearest(before)["cluster"] != F.col("near.cluster"))
+        else:
+            near = near.withColumn("moved", F.lit(True))
+        found = near.groupBy("near.cluster").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count_if("moved").alias("moved"),
+                                                 F.max(F.struct("near.distance", "lat", "lon")).alias("far")).collect()
+        means = {r["cluster"]: (r["lat"], r["lon"]) for r in found}
+        if len(means) == len(centres) and not any(r["moved"] for r in found):
+            centres = [means[i] for i in range(len(centres))]
+            break
+        farthest = max(r["far"] for r in found)
+        empty = len(centres) - len(means)
+        before = live if not empty else None
+        centres = [means[i] for i in sorted(means)]
+        if empty:  # one at a time: the next round finds the next farthest point
+            centres += [(farthest["lat"], farthest["lon"])] + [None] * (empty - 1)
+    named = _nearest(centres)["cluster"] if centres else F.lit(0)
+    centre = lambda i: F.get(F.array(*[F.lit(c[i]) for c in centres]), F.col("cluster")) if centres else F.lit(0.0)
+    return pts.withColumn("cluster", named).select("*", centre(0).alias("centre_lat"), centre(1).alias("centre_lon"))

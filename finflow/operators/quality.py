@@ -14,24 +14,6 @@ def trim_space(col) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def failed_checks(df: DataFrame, checks: list[tuple[str, Column]], reason: str = "reason") -> DataFrame:
-    """One row per (row, failed check), carrying the row's columns and the check name.
-
-    Each check is ``(name, failed)`` where ``failed`` is true for a bad row; a NULL
-    outcome counts as passed, so checks should be written NULL-safe.
-    """
-    names = F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks]))
-    return df.select(*df.columns, F.explode(names).alias(reason))
-
-
-def passing_rows(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
-    """Rows failing no check."""
-    any_failed = F.lit(False)
-    for _, failed in checks:
-        any_failed = any_failed | F.coalesce(failed, F.lit(False))
-    return df.where(~any_failed)
-
-
 def copies(df: DataFrame, out: str = "n_copies") -> DataFrame:
     """Collapse rows equal in every column (NULL equals NULL, NaN equals NaN), counting the copies."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(out))

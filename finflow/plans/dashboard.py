@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from finflow.plans import execution, flows, geography, growth, sectors
-from finflow.session import shared_dir
+from finflow.session import published_dir
 from finflow.sources.tables import load_portfolio_tables
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def refresh_dashboard_tables(
     written table with its row count, read back from the written files.
     """
     load_portfolio_tables(spark, data_dir)
-    target = out_dir or shared_dir(spark, "dashboard")
+    target = out_dir or published_dir(spark, data_dir, "dashboard")
     todo = list((pages or PAGES).items())
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = list(pool.map(lambda item: _publish(spark, data_dir, target, *item), todo))

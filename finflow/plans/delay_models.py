@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from finflow.functions.numeric import nan_to_null, present
 from finflow.operators.selection import FINISHED_STATUSES
 from finflow.plans.common import table
-from finflow.session import shared_dir
+from finflow.session import published_dir
 
 CATEGORICAL = ("sector", "modality", "country", "region")
 NUMERIC = ("planned_years", "log_value", "open_year")
@@ -79,7 +79,7 @@ def train_delay_model(spark: SparkSession, data_dir: str, model_dir: str | None
     test_fold = F.col("activity_id") % TEST_FOLD == 0
     train, test = rows.where(~test_fold), rows.where(test_fold)
     model = delay_regressor(train)
-    target = model_dir or shared_dir(spark, "models", "delay_regressor")
+    target = model_dir or published_dir(spark, data_dir, "models", "delay_regressor")
     model.write().overwrite().save(posixpath.join(target, "model"))
     scored = model.transform(_with_flags(test)).select("activity_id", "delay_years", F.col("prediction").alias("predicted_delay_years"))
     mean_label = train.agg(F.avg("delay_years")).scalar()

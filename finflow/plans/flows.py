@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finflow.functions.dates import calendar_parts
+from finflow.operators.composition import share_of_total
 from finflow.operators.periods import order_periods, period_totals
 from finflow.operators.selection import Selection
 from finflow.plans.common import SQL_PRESENT, SQL_TXN_ON, dated_commitments, table, with_txn_on
-from finflow.session import shared_dir
+from finflow.session import published_dir
 
 
 def commitment_flows(commitments: DataFrame, grain: str, selection: Selection | None = None) -> DataFrame:
@@ -71,9 +73,20 @@ def flow_marts(commitments: DataFrame) -> DataFrame:
     return out.select("grain", "period_end", "period", "value_usd", "value_usd_millions")
 
 
+def commitment_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How committed amounts spread over the twelve months, all years together."""
+    months = calendar_parts(dated_commitments(table(spark, data_dir, "commitments")).select("txn_on", "value_usd"), "txn_on")
+    sums = months.groupBy("month").agg(F.count("*").alias("n_rows"), F.sum("value_usd").alias("value_usd"))
+    every = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
+    filled = every.join(sums, "month", "left").na.fill(0)
+    return share_of_total(filled, [], "value_usd").select(
+        "month", F.ceil(F.col("month") / 3).cast("int").alias("quarter"), F.when(F.col("month") <= 6, 1).otherwise(2).alias("half"),
+        "n_rows", "value_usd", "share_pct").orderBy("month")
+
+
 def publish_flow_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the flow marts partitioned by grain, replacing earlier output; return the written table."""
-    target = out_dir or shared_dir(spark, "marts", "flow_marts")
+    target = out_dir or published_dir(spark, data_dir, "marts", "flow_marts")
     marts = flow_marts(table(spark, data_dir, "commitments"))
     # One small file per grain: the marts hold one row per period.
     marts.repartition("grain").write.mode("overwrite").partitionBy("grain").parquet(target)
@@ -146,3 +159,12 @@ SELECT 'year' AS grain, * FROM ({FLOWS_BY_YEAR_SQL})
 UNION ALL SELECT 'quarter' AS grain, * FROM ({FLOWS_BY_QUARTER_SQL})
 UNION ALL SELECT 'anchored_half' AS grain, * FROM ({FLOWS_BY_ANCHORED_HALF_SQL})
 """
+
+COMMITMENT_SEASONALITY_SQL = f"""
+WITH r AS (SELECT month(d) AS month, value_usd FROM (SELECT *, {SQL_TXN_ON} AS d FROM commitments) WHERE d IS NOT NULL AND {SQL_PRESENT}),
+m AS (SELECT CAST(range AS INT) AS month FROM range(1, 13))
+SELECT m.month, CAST((m.month + 2) // 3 AS INT) AS quarter, CASE WHEN m.month <= 6 THEN 1 ELSE 2 END AS half,
+       count(r.month) AS n_rows, coalesce(sum(value_usd), 0.0) AS value_usd,
+       100 * coalesce(sum(value_usd), 0.0) / nullif((SELECT sum(value_usd) FROM r), 0) AS share_pct
+FROM m LEFT JOIN r ON m.month = r.month GROUP BY m.month
+"""

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finflow.functions.numeric import present
 from finflow.operators.periods import YEAR_LAG, order_periods, period_totals, with_growth
-from finflow.operators.selection import tag_scopes, year_range_predicate
+from finflow.operators.selection import Selection, tag_scopes, year_range_predicate
 from finflow.plans.common import SQL_PRESENT, SQL_TXN_ON, dated_commitments, table
 
 
@@ -34,6 +34,25 @@ def scope_growth(
     return order_periods(grown.select("scope", "period_end", "period", "value_usd", "yoy_pct"), by=["scope"])
 
 
+def growth_for_selection(
+    spark: SparkSession, data_dir: str,
+    selection: Selection = Selection("Central America and Mexico", ("Mexico", "Panama"), "Guarantee", (1e6, 50e6)),
+) -> DataFrame:
+    """Yearly growth per scope over the years of the selected rows; growth from zero is infinite.
+
+    The selection only sets the years; all commitments of these years count in each
+    scope.  Without a selected row there is no output.
+    """
+    commitments = table(spark, data_dir, "commitments")
+    span = selection.apply(dated_commitments(commitments)).agg(F.year(F.min("txn_on")), F.year(F.max("txn_on"))).first()
+    years = tuple(span) if span[0] is not None else (1, 0)
+    grown = scope_growth(commitments, "year", years, selection.region, selection.countries)
+    base = F.lag("value_usd").over(Window.partitionBy("scope").orderBy("period_end"))
+    from_zero = F.when(F.col("value_usd") == 0, F.lit(float("nan"))).otherwise(F.signum("value_usd") * F.lit(float("inf")))
+    return grown.withColumn("yoy_pct", F.when(base == 0, from_zero).otherwise(F.col("yoy_pct"))).orderBy("scope", "period_end").select(
+        "scope", "period", "value_usd", "yoy_pct")
+
+
 def growth_by_scope(
     spark: SparkSession,
     data_dir: str,
@@ -92,6 +111,11 @@ def growth_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_growth(table(spark, data_dir, "commitments"), "region")
 
 
+def growth_by_modality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth per financing modality, all modalities at once."""
+    return keyed_growth(table(spark, data_dir, "commitments"), "modality")
+
+
 def keyed_totals(commitments: DataFrame, keys, grain: str, drop_null_keys: bool) -> DataFrame:
     """Gap-filled totals and row counts of kept commitments per series of ``keys``."""
     rows = dated_commitments(commitments)
@@ -158,6 +182,7 @@ SELECT {select} FROM o
 
 GROWTH_BY_COUNTRY_SQL = _series_sql(["country"], "year", "country IS NOT NULL", lag=1, select="country, period, value_usd, yoy_pct")
 GROWTH_BY_REGION_SQL = _series_sql(["region"], "year", "region IS NOT NULL", lag=1, select="region, period, value_usd, yoy_pct")
+GROWTH_BY_MODALITY_SQL = _series_sql(["modality"], "year", "modality IS NOT NULL", lag=1, select="modality, period, value_usd, yoy_pct")
 GROWTH_GLOBAL_BY_QUARTER_SQL = _series_sql([], "quarter", "TRUE", lag=4, select="period_end, period, value_usd, yoy_pct")
 COUNTRY_QUARTER_TOTALS_SQL = _series_sql(
     ["country"], "quarter", f"country IS NOT NULL AND {SQL_PRESENT}", count=True,

@@ -38,6 +38,20 @@ def undisbursed_balance_by_country(spark: SparkSession, data_dir: str) -> DataFr
     return agg.withColumn("balance_usd", F.col("committed_usd") - F.col("disbursed_usd")).orderBy("country")
 
 
+def disbursement_rate_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per approval year of the projects: committed, disbursed and the ratio of these sums."""
+    b = activity_balances(
+        table(spark, data_dir, "activities").where(F.col("opened_at").isNotNull()),
+        table(spark, data_dir, "commitments"),
+        table(spark, data_dir, "disbursements"),
+        keep=["opened_at"],
+    )
+    sums = b.groupBy(F.year("opened_at").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_projects"), F.sum("committed_usd").alias("committed_usd"), F.sum("disbursed_usd").alias("disbursed_usd"))
+    ratio = F.when(F.col("committed_usd") > 0, F.col("disbursed_usd") / F.col("committed_usd"))
+    return sums.withColumn("disbursed_ratio", ratio).orderBy("year")
+
+
 def disbursements_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled monthly payments, each payment counted once."""
     p = unique_payments(table(spark, data_dir, "disbursements")).where(F.col("paid_at").isNotNull())
@@ -143,3 +157,11 @@ UNION ALL
 SELECT 'disbursements', activity_id, count(*), coalesce(sum(value_usd), 0.0)
 FROM disbursements WHERE activity_id NOT IN (SELECT activity_id FROM activities) GROUP BY activity_id
 """
+
+DISBURSEMENT_RATE_BY_VINTAGE_SQL = """
+WITH c AS (SELECT activity_id, sum(value_usd) AS v FROM commitments WHERE NOT isnan(value_usd) GROUP BY 1),
+p AS (SELECT activity_id, sum(value_usd) AS v FROM (SELECT DISTINCT * FROM disbursements) WHERE NOT isnan(value_usd) GROUP BY 1),
+y AS (SELECT CAST(year(opened_at) AS INT) AS year, count(*) AS n_projects, coalesce(sum(c.v), 0.0) AS committed_usd, coalesce(sum(p.v), 0.0) AS disbursed_usd
+      FROM activities a LEFT JOIN c USING (activity_id) LEFT JOIN p USING (activity_id) WHERE opened_at IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN committed_usd > 0 THEN disbursed_usd / committed_usd END AS disbursed_ratio FROM y
+"""

@@ -1,6 +1,6 @@
 """Data-quality jobs: validation with quarantine, date parsing reports, duplicates and label audits.
 
-Reference lists (countries) are fixed and small, so they are broadcast; checks
+Checks
 against activities use the set of unknown project ids, found by aggregating
 commitments per project first.
 """
@@ -14,28 +14,29 @@ from pyspark.sql import functions as F
 
 from finflow.functions.dates import iso_date, strict_iso_date
 from finflow.functions.numeric import present
-from finflow.operators.quality import copies, failed_checks, keep_once, passing_rows, trim_space
+from finflow.operators.quality import copies, keep_once, trim_space
 from finflow.operators.selection import FINISHED_STATUSES
 from finflow.plans.common import SQL_TXN_ON, table
-from finflow.session import shared_dir
+from finflow.session import published_dir
 
 DATE_SPAN = ("1995-01-01", "2024-12-31")
+SALTS = 16
 
 
-def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return posixpath.join(out_dir, name) if out_dir else shared_dir(spark, "tables", name)
+def _out(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> str:
+    return posixpath.join(out_dir, name) if out_dir else published_dir(spark, data_dir, "tables", name)
 
 
 def commitment_checks(commitments: DataFrame, countries: DataFrame, activities: DataFrame):
     """Commitments with a parsed date and flags, plus the list of named checks."""
     c = commitments.withColumn("txn_on", iso_date("txn_date"))
-    # The fixed reference list of 27 countries is broadcast.
-    names = F.broadcast(countries.select(F.col("country_name").alias("_known_country")).distinct())
+    names = countries.select(F.col("country_name").alias("_known_country")).distinct()
     c = c.join(names, c["country"] == names["_known_country"], "left")
-    unknown_ids = (
-        commitments.select("activity_id").distinct().join(activities.select("activity_id"), "activity_id", "left_anti")
-    ).withColumn("_unknown_activity", F.lit(True))
-    c = c.join(unknown_ids, "activity_id", "left")
+    unknown_ids = commitments.select("activity_id").distinct().join(activities.select("activity_id"), "activity_id", "left_anti")
+    # A project can hold a large share of all commitments, so each id is matched in several places.
+    spread = unknown_ids.select("activity_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), F.lit(True).alias("_unknown_activity"))
+    salt = F.pmod(F.xxhash64("txn_ref", "txn_date", "value_usd", "published_at"), F.lit(SALTS)).cast("int")
+    c = c.withColumn("_salt", salt).join(spread, ["activity_id", "_salt"], "left").drop("_salt")
     lo, hi = DATE_SPAN
     checks = [
         ("bad_date", F.col("txn_on").isNull()),
@@ -55,16 +56,13 @@ def validate_commitments(spark: SparkSession, data_dir: str, out_dir: str | None
     commitments = table(spark, data_dir, "commitments")
     stored = commitments.columns
     flagged, checks = commitment_checks(commitments, table(spark, data_dir, "countries"), table(spark, data_dir, "activities"))
-    flagged = flagged.persist()
-    try:
-        clean = passing_rows(flagged, checks).select(*stored, "txn_on")
-        clean.write.mode("overwrite").parquet(_out(spark, out_dir, "commitments_clean"))
-        quarantine = failed_checks(flagged.select(*stored, *[failed.alias(f"_f_{n}") for n, failed in checks]),
-                                   [(n, F.col(f"_f_{n}")) for n, _ in checks]).select(*stored, "reason")
-        target = _out(spark, out_dir, "commitments_quarantine")
-        quarantine.write.mode("overwrite").parquet(target)
-    finally:
-        flagged.unpersist()
+    reasons = F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks]))
+    checked = _out(spark, data_dir, out_dir, "commitments_checked")
+    flagged.select(*stored, "txn_on", reasons.alias("reasons")).write.mode("overwrite").parquet(checked)
+    rows = spark.read.parquet(checked)
+    rows.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(_out(spark, data_dir, out_dir, "commitments_clean"))
+    target = _out(spark, data_dir, out_dir, "commitments_quarantine")
+    rows.select(*stored, F.explode("reasons").alias("reason")).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -92,14 +90,14 @@ def distinct_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_disbursements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each payment once, dropping the feed's re-deliveries; return the written table."""
     d = table(spark, data_dir, "disbursements")
-    target = _out(spark, out_dir, "disbursements_dedup")
+    target = _out(spark, data_dir, out_dir, "disbursements_dedup")
     keep_once(d, "disbursement_id").write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*d.columns)
 
 
 def activity_checks(activities: DataFrame, countries: DataFrame):
     a = activities
-    ref = F.broadcast(countries.select(F.col("country_name").alias("_cn"), F.col("region").alias("_cregion")))
+    ref = countries.select(F.col("country_name").alias("_cn"), F.col("region").alias("_cregion"))
     a = a.join(ref, a["country"] == ref["_cn"], "left")
     planned, actual, delay = present("planned_years"), present("actual_years"), present("delay_years")
     lat_p, lon_p = present("lat"), present("lon")
@@ -129,7 +127,7 @@ def validate_activities(spark: SparkSession, data_dir: str, out_dir: str | None
         F.array(*[F.when(F.coalesce(failed, F.lit(False)), F.struct(F.lit(n).alias("rule"), F.lit(d).alias("detail"))) for n, failed, d in checks])
     )
     flagged = a.select("activity_id", F.explode(entries).alias("f")).select("activity_id", "f.rule", "f.detail")
-    target = _out(spark, out_dir, "activities_quarantine")
+    target = _out(spark, data_dir, out_dir, "activities_quarantine")
     flagged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -139,9 +137,9 @@ def country_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     c = table(spark, data_dir, "commitments").where(F.col("country").isNotNull())
     labels = c.groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
     countries = table(spark, data_dir, "countries")
-    names = F.broadcast(countries.select(F.col("country_name")))
+    names = countries.select(F.col("country_name"))
     unmatched = labels.join(names, labels["country"] == names["country_name"], "left_anti")
-    keyed = F.broadcast(countries.select(F.lower(trim_space("country_name")).alias("_k"), F.col("country_name").alias("matched_name")))
+    keyed = countries.select(F.lower(trim_space("country_name")).alias("_k"), F.col("country_name").alias("matched_name"))
     out = unmatched.withColumn("_k", F.lower(trim_space("country"))).join(keyed, "_k", "left")
     return out.select("country", "n_rows", "matched_name").orderBy("country")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -27,11 +28,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(base, "finflow", *parts)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint directory, or ``fallback`` only when none is set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    spark.sparkContext.setCheckpointDir(configured or fallback)
-    return spark.sparkContext.getCheckpointDir()
+def published_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """The folder for tables made from ``data_dir``, apart from those of other data.
+
+    ``spark.finflow.output.dir`` names the shared folder that holds published tables;
+    without it they go to the warehouse.
+    """
+    base = spark.conf.get("spark.finflow.output.dir", None) or posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "finflow")
+    source = data_dir.rstrip("/")
+    return posixpath.join(base, f"{posixpath.basename(source)}-{sha256(source.encode()).hexdigest()[:12]}", *parts)
+

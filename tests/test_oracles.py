@@ -51,6 +51,11 @@ CASES = [
     (ledger, "disbursement_lag"),
     (ledger, "top_activities_by_commitment"),
     (ledger, "orphan_references"),
+    (flows, "commitment_seasonality"),
+    (growth, "growth_by_modality"),
+    (sectors, "sector_mix_filtered"),
+    (sectors, "sector_group_mix_by_year"),
+    (ledger, "disbursement_rate_by_vintage"),
     (quality, "parse_commitment_dates"),
     (quality, "distinct_commitments"),
     (quality, "country_label_audit"),

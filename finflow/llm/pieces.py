@@ -16,7 +16,7 @@ from finflow.llm.tables import read, slices
 _SPACE = "▁"
 #: Pieces start with all their spaces, so what follows a run of spaces is encoded on its own.
 _CHUNK = re.compile(f"{_SPACE}+[^{_SPACE}]*")
-_MOST_CACHED = 400_000
+_MOST_CACHED = 1_000_000
 
 
 class PieceCodec:
@@ -32,7 +32,7 @@ class PieceCodec:
         source = SentencePieceProcessor(model_proto=model)
         self.pieces = [source.id_to_piece(i) for i in range(source.get_piece_size())]
         plain = [i for i in range(len(self.pieces)) if not (source.is_byte(i) or source.is_control(i) or source.is_unknown(i) or source.is_unused(i))]
-        self.rank = {self.pieces[i]: (-source.get_score(i), i) for i in plain}
+        self.rank = {self.pieces[i]: n for n, i in enumerate(sorted(plain, key=lambda i: (-source.get_score(i), i)))}
         self.bytes = [source.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.out = [p.replace(_SPACE, " ").encode() for p in self.pieces]
         for b, i in enumerate(self.bytes):
@@ -41,35 +41,38 @@ class PieceCodec:
         self.ids = np.array(plain)
         self.width = max(map(len, self.pieces))
         self.known: dict[str, bytes] = {}
-        self.fits: dict[int, bool] = {}
+        #: Pairs of pieces met so far, in order, and whether the second may follow the first.
+        self.pairs, self.fits = np.empty(0, dtype=np.int64), np.empty(0, dtype=bool)
 
     def _merges_to(self, parts: list[str]) -> bool:
         """Whether merging the characters of ``parts``, best pairs first, ends at just these parts."""
-        now = list("".join(parts))
+        now, rank = list("".join(parts)), self.rank.get
         while len(now) > 1:
-            best = min(((*self.rank.get(a + b, (np.inf, 0)), i) for i, (a, b) in enumerate(zip(now, now[1:]))))
-            if best[0] == np.inf:
+            ranks = [rank(a + b, np.inf) for a, b in zip(now, now[1:])]
+            if (best := min(ranks)) == np.inf:
                 break
-            now[best[2]:best[2] + 2] = [now[best[2]] + now[best[2] + 1]]
+            i = ranks.index(best)
+            now[i:i + 2] = [now[i] + now[i + 1]]
         return now == parts
 
     def _allowed(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether a piece may follow another (-1: a start, -2: a character without a piece)."""
-        pairs, where = np.unique((before + 2) * len(self.pieces) + piece + 2, return_inverse=True)
-        answers = np.empty(len(pairs), dtype=bool)
-        for i, pair in enumerate(pairs.tolist()):
-            if (known := self.fits.get(pair)) is None:
-                a, b = divmod(pair, len(self.pieces))
-                known = self.fits[pair] = self._merges_to([self.pieces[x - 2] for x in (a, b) if x > 1])
-            answers[i] = known
-        return answers[where]
+        wanted = (before + 2) * len(self.pieces) + piece + 2
+        at = np.searchsorted(self.pairs, wanted)
+        new = np.unique(wanted[np.r_[self.pairs, -1][at] != wanted])
+        if len(new):
+            fits = [self._merges_to([self.pieces[x - 2] for x in divmod(pair, len(self.pieces)) if x > 1]) for pair in new.tolist()]
+            place = np.searchsorted(self.pairs, new)
+            self.pairs, self.fits = np.insert(self.pairs, place, new), np.insert(self.fits, place, fits)
+            at = np.searchsorted(self.pairs, wanted)
+        return self.fits[at]
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks together: index their text, look up every piece, and relax the edges by position."""
         text = "\0".join(chunks) + "\0"
         codes = np.frombuffer((text + "\0" * self.width).encode("utf-32-le", "surrogatepass"), np.uint32)
         suffixes = np.lib.stride_tricks.sliding_window_view(codes, self.width)[:len(text)].copy().view(f"<U{self.width}")[:, 0]
-        order = np.argsort(suffixes, kind="stable")
+        order = np.argsort(suffixes)
         suffixes = suffixes[order]
         low = np.searchsorted(suffixes, self.sorted)
         high = np.searchsorted(suffixes, np.char.add(self.sorted, "\U0010ffff").astype(f"<U{self.width + 1}"))

@@ -37,12 +37,16 @@ class PieceCodec:
         self.out = [p.replace(_SPACE, " ").encode() for p in self.pieces]
         for b, i in enumerate(self.bytes):
             self.out[i] = bytes([b])
-        self.sorted = np.array([self.pieces[i] for i in plain])
+        plain.sort(key=self.pieces.__getitem__)
         self.ids = np.array(plain)
-        self.width = max(map(len, self.pieces))
+        #: Above every text that starts with the piece, and the pieces' lengths.
+        self.above = np.array([self.pieces[i] + "\U0010ffff" for i in plain])
+        self.sorted = np.array([self.pieces[i] for i in plain], dtype=self.above.dtype)
+        self.width = self.above.itemsize // 4
+        self.lengths = np.array([len(self.pieces[i]) for i in plain])
         self.known: dict[str, bytes] = {}
         #: Pairs of pieces met so far, in order, and whether the second may follow the first.
-        self.pairs, self.fits = np.empty(0, dtype=np.int64), np.empty(0, dtype=bool)
+        self.pairs, self.fits = np.array([np.iinfo(np.int64).max]), np.zeros(1, dtype=bool)
 
     def _merges_to(self, parts: list[str]) -> bool:
         """Whether merging the characters of ``parts``, best pairs first, ends at just these parts."""
@@ -59,7 +63,7 @@ class PieceCodec:
         """Whether a piece may follow another (-1: a start, -2: a character without a piece)."""
         wanted = (before + 2) * len(self.pieces) + piece + 2
         at = np.searchsorted(self.pairs, wanted)
-        new = np.unique(wanted[np.r_[self.pairs, -1][at] != wanted])
+        new = np.unique(wanted[self.pairs[at] != wanted])
         if len(new):
             fits = [self._merges_to([self.pieces[x - 2] for x in divmod(pair, len(self.pieces)) if x > 1]) for pair in new.tolist()]
             place = np.searchsorted(self.pairs, new)
@@ -75,11 +79,11 @@ class PieceCodec:
         order = np.argsort(suffixes)
         suffixes = suffixes[order]
         low = np.searchsorted(suffixes, self.sorted)
-        high = np.searchsorted(suffixes, np.char.add(self.sorted, "\U0010ffff").astype(f"<U{self.width + 1}"))
+        high = np.searchsorted(suffixes, self.above)
         count = np.maximum(high - low, 0)
         start = order[np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
         piece = np.repeat(self.ids, count)
-        end = start + np.repeat(np.char.str_len(self.sorted), count)
+        end = start + np.repeat(self.lengths, count)
         single = np.ones(len(text), dtype=bool)
         single[start[end == start + 1]] = False
         alone = np.flatnonzero(single & (codes[:len(text)] != 0))
@@ -96,16 +100,24 @@ class PieceCodec:
             some = np.flatnonzero(last[start[a:b]] > -3) + a
             some = some[self._allowed(last[start[some]], piece[some])]
             last[end[some]], back[end[some]] = piece[some], start[some]
-        last, back = last.tolist(), back.tolist()
-        for chunk, begin in zip(chunks, first.tolist()):
-            at, ids = begin + len(chunk), []
-            while at > begin:
-                if last[at] == -2:
-                    ids += [self.bytes[b] for b in reversed(text[back[at]:at].encode("utf-8", "surrogatepass"))]
-                else:
-                    ids.append(last[at])
-                at = back[at]
-            self.known[chunk] = np.array(ids[::-1], dtype="<i4").tobytes()
+        # Go back from all chunks' ends at once; what is met lies on the chunks' own encodings.
+        met, at, begin = np.zeros(len(text) + 1, dtype=bool), first + sizes, first
+        while len(at):
+            met[at] = True
+            at = back[at]
+            at, begin = at[at > begin], begin[at > begin]
+        path = np.flatnonzero(met)
+        ids, widths = last[path], np.ones(len(path), dtype=np.int64)
+        if len(unknown := np.flatnonzero(ids == -2)):
+            spelt = [text[i - 1].encode("utf-8", "surrogatepass") for i in path[unknown].tolist()]
+            widths[unknown] = [len(x) for x in spelt]
+            ids = np.repeat(ids, widths)
+            ids[ids == -2] = np.array(self.bytes)[np.frombuffer(b"".join(spelt), np.uint8)]
+        ends = 4 * np.r_[0, np.cumsum(widths)][np.searchsorted(path, first + sizes, side="right")]
+        held, begin = ids.astype("<i4").tobytes(), 0
+        for chunk, end in zip(chunks, ends.tolist()):
+            self.known[chunk] = held[begin:end]
+            begin = end
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         parts = [_CHUNK.findall(_SPACE + t.replace(" ", _SPACE)) if t else [] for t in texts]
@@ -113,9 +125,9 @@ class PieceCodec:
         if len(self.known) + len(needed) > _MOST_CACHED:
             self.known.clear()
         new = [p for p in needed if p not in self.known]
-        for at in range(0, len(new), 50_000):
+        for at in range(0, len(new), 100_000):
             # A zero character separates chunks here; text around one is encoded in parts.
-            some = new[at:at + 50_000]
+            some = new[at:at + 100_000]
             self._learn([p for p in some if "\0" not in p] or [_SPACE])
             for p in some:
                 if "\0" in p:
@@ -149,7 +161,7 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codecs.get(key := hash(sent.value)) or _codecs.setdefault(key, PieceCodec(sent.value))
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 8 << 20):
             texts = [t or "" for t in batch["text"].to_pylist()]
             ids = codec.encode(texts)
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)

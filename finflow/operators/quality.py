@@ -22,3 +22,14 @@ def copies(df: DataFrame, out: str = "n_copies") -> DataFrame:
 def keep_once(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``; for feeds whose re-deliveries are identical copies."""
     return df.dropDuplicates([key])
+
+
+def left_join_spread(rows: DataFrame, found: DataFrame, key: str, vary, parts: int = 16) -> DataFrame:
+    """Left join on ``key`` where one key may hold a large share of ``rows``.
+
+    Each key of ``found`` is sent to ``parts`` places, and the rows of one key are dealt
+    out among them by a hash of the columns ``vary``.
+    """
+    spread = found.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*vary), F.lit(parts)).cast("int"))
+    return dealt.join(spread, [key, "_part"], "left").drop("_part")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from finflow.functions.numeric import nan_to_null, present
+from finflow.session import written
 
 BOX_PROBS = (0.25, 0.5, 0.75)
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -97,9 +98,9 @@ def exact_quantiles_of(ordered: DataFrame, by, probs, names=None) -> DataFrame:
         F.col("t.side").alias("_side"),
         (F.shiftleft(F.col("_part"), _LOCAL_BITS) + F.col("_lo") + F.col("t.k") - F.col("_start")).alias("_rid"),
     )
-    # ``targets`` holds at most 2 * len(probs) rows per group; joining on the
-    # unique row id lets adaptive execution broadcast it.
-    picked = ordered.select("_rid", "_v").join(targets, "_rid")
+    # ``targets`` holds at most 2 * len(probs) rows per group.  It is written first, so that
+    # its size decides the join before any value moves.
+    picked = ordered.select("_rid", "_v").join(written(targets), "_rid")
     aggs = [F.first("_n").alias("n")]
     for i, name in enumerate(names):
         lo = F.max(F.when((F.col("_i") == i) & (F.col("_side") == "lo"), F.col("_v")))
@@ -150,6 +151,7 @@ def box_stats(df: DataFrame, by, value: str, exact: bool = True) -> DataFrame:
     else:
         values = df.select(*by, nan_to_null(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
         quart = approx_quantiles(values, by, "_v", BOX_PROBS, ["q1", "median", "q3"])
+    quart = written(quart)
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(*by, (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_hf"))
     f = fences.alias("f")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finflow.functions.dates import calendar_parts
+from finflow.functions.numeric import present
 from finflow.operators.composition import share_of_total
 from finflow.operators.periods import order_periods, period_totals
 from finflow.operators.selection import Selection
 from finflow.plans.common import SQL_PRESENT, SQL_TXN_ON, dated_commitments, table, with_txn_on
-from finflow.session import published_dir
+from finflow.session import published_dir, written
 
 
 def commitment_flows(commitments: DataFrame, grain: str, selection: Selection | None = None) -> DataFrame:
@@ -65,7 +66,11 @@ def flows_filtered(spark: SparkSession, data_dir: str, selection: Selection = FL
 
 
 def flow_marts(commitments: DataFrame) -> DataFrame:
-    """Year, quarter and anchored half-year totals as one table tagged by grain."""
+    """Year, quarter and anchored half-year totals as one table tagged by grain.
+
+    Commitments are read once, into one row per date text.
+    """
+    commitments = written(commitments.where(present("value_usd")).groupBy("txn_date").agg(F.sum("value_usd").alias("value_usd")))
     parts = [
         commitment_flows(commitments, g).withColumn("grain", F.lit(g)) for g in ("year", "quarter", "anchored_half")
     ]

@@ -9,6 +9,7 @@ from finflow.functions.numeric import nan_to_null, safe_ratio
 from finflow.operators.ledger import activity_balances, committed_by_activity, orphans, unique_payments
 from finflow.operators.periods import order_periods, period_totals
 from finflow.plans.common import SQL_TXN_ON, dated_commitments, table
+from finflow.session import written
 
 
 def commitment_disbursement_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,10 @@ def top_activities_by_commitment(spark: SparkSession, data_dir: str, n: int = 20
     top = per.orderBy(F.col("committed_usd").desc(), F.col("activity_id").asc()).limit(n)
     grand = commitments.agg(F.sum(nan_to_null(F.col("value_usd")))).scalar()
     activities = table(spark, data_dir, "activities").select("activity_id", "title", "country")
-    # ``top`` has at most n rows: broadcast it and keep every top row.
-    joined = activities.join(F.broadcast(top), "activity_id", "right")
+    # ``top`` has at most n rows, and so have the projects found for it.
+    top = written(top)
+    named = activities.join(F.broadcast(top.select("activity_id")), "activity_id")
+    joined = top.join(F.broadcast(named), "activity_id", "left")
     rank = F.row_number().over(Window.orderBy(F.col("committed_usd").desc(), F.col("activity_id").asc()))
     return joined.select(
         rank.cast("int").alias("rank"),

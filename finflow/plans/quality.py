@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from finflow.functions.dates import iso_date, strict_iso_date
 from finflow.functions.numeric import present
-from finflow.operators.quality import copies, keep_once, trim_space
+from finflow.operators.quality import copies, keep_once, left_join_spread, trim_space
 from finflow.operators.selection import FINISHED_STATUSES
 from finflow.plans.common import SQL_TXN_ON, table
 from finflow.session import published_dir
 
 DATE_SPAN = ("1995-01-01", "2024-12-31")
-SALTS = 16
 
 
 def _out(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> str:
@@ -34,9 +33,8 @@ def commitment_checks(commitments: DataFrame, countries: DataFrame, activities:
     c = c.join(names, c["country"] == names["_known_country"], "left")
     unknown_ids = commitments.select("activity_id").distinct().join(activities.select("activity_id"), "activity_id", "left_anti")
     # A project can hold a large share of all commitments, so each id is matched in several places.
-    spread = unknown_ids.select("activity_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), F.lit(True).alias("_unknown_activity"))
-    salt = F.pmod(F.xxhash64("txn_ref", "txn_date", "value_usd", "published_at"), F.lit(SALTS)).cast("int")
-    c = c.withColumn("_salt", salt).join(spread, ["activity_id", "_salt"], "left").drop("_salt")
+    c = left_join_spread(
+        c, unknown_ids.withColumn("_unknown_activity", F.lit(True)), "activity_id", ["txn_ref", "txn_date", "value_usd", "published_at"])
     lo, hi = DATE_SPAN
     checks = [
         ("bad_date", F.col("txn_on").isNull()),

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
@@ -38,3 +39,13 @@ def published_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     source = data_dir.rstrip("/")
     return posixpath.join(base, f"{posixpath.basename(source)}-{sha256(source.encode()).hexdigest()[:12]}", *parts)
 
+
+def written(df: DataFrame) -> DataFrame:
+    """Write a small intermediate table to the shared folder and read it back.
+
+    Its true size is then known before a join with it is planned, and a lost
+    executor doesn't take it along.
+    """
+    path = shared_dir(df.sparkSession, "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

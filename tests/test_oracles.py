@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from finflow.plans import dashboard, execution, explore, flows, geography, growth, ledger, quality, sectors, totals_page
+from finflow.plans import dashboard, execution, explore, flows, geography, growth, ledger, portfolio, quality, sectors, totals_page
 
 CASES = [
     (flows, "flows_by_year"),
@@ -56,6 +56,10 @@ CASES = [
     (sectors, "sector_mix_filtered"),
     (sectors, "sector_group_mix_by_year"),
     (ledger, "disbursement_rate_by_vintage"),
+    (portfolio, "suspect_amounts"),
+    (portfolio, "stalled_projects"),
+    (portfolio, "disbursement_curve_by_vintage"),
+    (portfolio, "field_completeness_by_country"),
     (quality, "parse_commitment_dates"),
     (quality, "distinct_commitments"),
     (quality, "country_label_audit"),
@@ -70,7 +74,16 @@ def test_matches_reference_sql(spark, sf001, module, name):
 
 
 @pytest.mark.parametrize(
-    "module,name", [(flows, "publish_flow_marts"), (quality, "validate_commitments"), (quality, "validate_activities"), (quality, "dedupe_disbursements")]
+    "module,name",
+    [
+        (flows, "publish_flow_marts"),
+        (quality, "validate_commitments"),
+        (quality, "validate_activities"),
+        (quality, "dedupe_disbursements"),
+        (portfolio, "conform_commitments"),
+        (portfolio, "publish_project_balances"),
+        (portfolio, "publish_country_fact_sheets"),
+    ],
 )
 def test_writing_jobs_match_reference_sql(spark, sf001, out_dir, module, name):
     fn = getattr(module, name)

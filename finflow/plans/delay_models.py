@@ -72,15 +72,15 @@ def _mae(df: DataFrame, pred: str) -> DataFrame:
 def train_delay_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the delay regressor on the training fold and report held-out predictions.
 
-    Saves the fitted pipeline and a metrics record (test and baseline mean
-    absolute error) under ``model_dir``.
+    Saves a metrics record (test and baseline mean absolute error) under
+    ``model_dir``, and there too the model for predictions, fitted on all labelled rows.
     """
     rows = labelled(approval_features(table(spark, data_dir, "activities")))
     test_fold = F.col("activity_id") % TEST_FOLD == 0
     train, test = rows.where(~test_fold), rows.where(test_fold)
     model = delay_regressor(train)
     target = model_dir or published_dir(spark, data_dir, "models", "delay_regressor")
-    model.write().overwrite().save(posixpath.join(target, "model"))
+    delay_regressor(rows).write().overwrite().save(posixpath.join(target, "model"))
     scored = model.transform(_with_flags(test)).select("activity_id", "delay_years", F.col("prediction").alias("predicted_delay_years"))
     mean_label = train.agg(F.avg("delay_years")).scalar()
     metrics = scored.agg(
@@ -92,15 +92,16 @@ def train_delay_model(spark: SparkSession, data_dir: str, model_dir: str | None
     return scored.orderBy("activity_id")
 
 
-def predict_delay_open_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_delay_open_projects(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict delay and expected actual duration of projects still in implementation.
 
-    The model is fitted on every labelled project; predictions are clipped to
-    the range of the training labels.
+    The model is the one that :func:`train_delay_model` saved under ``model_dir``, or
+    without it one fitted here on every labelled project.  Predictions are clipped
+    to the range of the labels.
     """
     feats = approval_features(table(spark, data_dir, "activities"))
     train = labelled(feats)
-    model = delay_regressor(train)
+    model = PipelineModel.load(posixpath.join(model_dir, "model")) if model_dir else delay_regressor(train)
     lo = train.agg(F.min("delay_years")).scalar()
     hi = train.agg(F.max("delay_years")).scalar()
     open_rows = feats.where((F.col("status") == "Implementation") & F.col("planned_years").isNotNull())

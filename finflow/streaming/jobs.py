@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,19 +35,28 @@ def _start(writer, checkpoint_dir: str, available_now: bool, name: str | None):
     return writer.start()
 
 
-def _overwrite_each_batch(out_dir: str, finish=None):
-    """foreachBatch sink that replaces the published table with the batch's complete result.
+def _publish_each_batch(out_dir: str, finish=None):
+    """foreachBatch sink that publishes the batch's complete result as the table's newest version.
 
-    Re-running a batch after a failure rewrites the same table, so the sink is idempotent.
+    The version is named only once it is whole, so readers always find a complete table.
+    A batch that is run again after a failure publishes the same rows again.
     """
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        df = finish(batch) if finish else batch
-        df.write.mode("overwrite").parquet(out_dir)
+        version = time.time_ns()
+        (finish(batch) if finish else batch).write.parquet(posixpath.join(out_dir, "tables", str(version)))
+        named = batch.sparkSession.range(version, version + 1, 1, 1)
+        named.write.mode("append").parquet(posixpath.join(out_dir, "versions"))
 
     return write
 
 
+def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest version of a table that is published anew with each batch."""
+    version = spark.read.parquet(posixpath.join(out_dir, "versions")).agg(F.max("id")).first()[0]
+    return spark.read.parquet(posixpath.join(out_dir, "tables", str(version)))
+
+
 def commitment_totals_query(stream: DataFrame) -> DataFrame:
     """Running totals per transaction year and country; late rows update their own year."""
     dated = stream.withColumn("txn_on", iso_date("txn_date")).where(F.col("txn_on").isNotNull())
@@ -57,7 +69,7 @@ def commitment_totals_query(stream: DataFrame) -> DataFrame:
 def start_commitment_totals(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False, name=None) -> StreamingQuery:
     """Keep the (year, country) totals table current; the whole table is republished per batch."""
     q = commitment_totals_query(stream)
-    writer = q.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out_dir))
+    writer = q.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(out_dir))
     return _start(writer, checkpoint_dir, available_now, name)
 
 
@@ -81,7 +93,7 @@ def _quarter_table(sums: DataFrame) -> DataFrame:
 def start_flows_by_quarter(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False, name=None) -> StreamingQuery:
     """Maintain the gap-filled quarterly totals incrementally; a late row may extend either end."""
     q = quarter_sums_query(stream)
-    writer = q.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out_dir, _quarter_table))
+    writer = q.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(out_dir, _quarter_table))
     return _start(writer, checkpoint_dir, available_now, name)
 
 
@@ -96,6 +108,21 @@ def start_payment_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str, av
     return _start(writer, checkpoint_dir, available_now, name)
 
 
+def start_project_balances(commitments: DataFrame, payments: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False, name=None) -> StreamingQuery:
+    """Keep each project's committed, paid and remaining amount current from two feeds.
+
+    ``payments`` holds each payment once: stream the table that :func:`start_payment_dedup` writes.
+    """
+    amount, none = F.coalesce(nan_to_null("value_usd"), F.lit(0.0)), F.lit(0.0)
+    moves = commitments.select("activity_id", amount.alias("c"), none.alias("p"), F.lit(0).alias("n")).unionByName(
+        payments.select("activity_id", none.alias("c"), amount.alias("p"), F.lit(1).alias("n")))
+    sums = moves.groupBy("activity_id").agg(
+        F.sum("c").alias("committed_usd"), F.sum("p").alias("disbursed_usd"), F.sum("n").alias("n_payments"))
+    q = sums.withColumn("balance_usd", F.col("committed_usd") - F.col("disbursed_usd"))
+    writer = q.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(out_dir))
+    return _start(writer, checkpoint_dir, available_now, name)
+
+
 def monthly_payments_query(stream: DataFrame, lateness: str = "45 days") -> DataFrame:
     """Monthly payment totals finalised under an event-time watermark.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from finflow.functions.dates import iso_date
 from finflow.operators.geo import settle_clusters
-from finflow.plans import growth, quality
+from finflow.plans import delay_models, growth, portfolio, quality
+from finflow.plans.common import table
 from finflow.session import published_dir
 from finflow.sources.tables import SCHEMAS
 from finflow.streaming import jobs
@@ -69,7 +70,32 @@ def test_quarterly_stream_resumes_and_months_are_final(spark, out_dir):
         feed = lambda name: jobs.read_feed(spark, os.path.join(landing, name, "*"), name)
         jobs.start_flows_by_quarter(feed("commitments"), place("quarters"), place("q"), available_now=True).awaitTermination()
         jobs.start_monthly_payments(feed("disbursements"), place("months"), place("m"), available_now=True).awaitTermination()
-    quarters = {r["period"]: r["value_usd"] for r in spark.read.parquet(place("quarters")).collect()}
+    quarters = {r["period"]: r["value_usd"] for r in jobs.read_published(spark, place("quarters")).collect()}
     assert quarters == {"2020T1": 5.0, "2020T2": 0.0, "2020T3": 2.0}
     months = {r["period_end"].month: (r["n_payments"], r["value_usd"]) for r in spark.read.parquet(place("months")).collect()}
     assert months[2] == (1, 3.0) and months[6] == (1, 7.0) and 12 not in months
+
+
+def test_predictions_use_the_saved_delay_model(spark, sf001, out_dir):
+    delay_models.train_delay_model(spark, sf001, out_dir)
+    rows = delay_models.predict_delay_open_projects(spark, sf001, out_dir).collect()
+    known = [r[0] for r in delay_models.labelled(delay_models.approval_features(table(spark, sf001, "activities"))).select("delay_years").collect()]
+    assert rows and len({r.activity_id for r in rows}) == len(rows)
+    assert all(min(known) <= r.predicted_delay_years <= max(known) for r in rows)
+    assert all(abs(r.planned_years + r.predicted_delay_years - r.predicted_actual_years) < 1e-9 for r in rows)
+
+
+def test_conformed_commitments_find_their_country_by_name_code_and_project(spark, out_dir):
+    folder = os.path.join(out_dir, "in")
+    write = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    write("countries", [("BR", "Brazil", "South", 0.0, 0.0), ("PE", "Perú", "Andes", 0.0, 0.0)])
+    project = {"activity_id": 1, "country": "Brazil", "modality": "Loan", "sector": "Energy"}
+    write("activities", [tuple(project.get(f.name) for f in SCHEMAS["activities"])])
+    stored = [("PERÚ ", "BR"), ("Peru", "PE"), ("Atlantis", "XX"), (None, None)]
+    fields = {"activity_id": 1, "txn_date": "2020-02-30", "region": "North", "currency": "usd"}
+    write("commitments", [tuple((fields | {"country": c, "country_code": k, "activity_id": 2 if i == 2 else 1}).get(f.name) for f in SCHEMAS["commitments"])
+                          for i, (c, k) in enumerate(stored)])
+    got = portfolio.conform_commitments(spark, folder, out_dir).collect()
+    assert sorted((r.country, r.country_code, r.region, r.modality, r.txn_on, r.currency) for r in got if r.activity_id == 1) == [
+        ("Brazil", "BR", "South", "Loan", None, "USD"), ("Perú", "PE", "Andes", "Loan", None, "USD"), ("Perú", "PE", "Andes", "Loan", None, "USD")]
+    assert [(r.country, r.country_code, r.region, r.modality) for r in got if r.activity_id == 2] == [("Atlantis", "XX", "North", None)]

@@ -26,7 +26,7 @@ def test_running_totals_survive_a_restart_and_take_late_rows(spark, out_dir):
     # A row arriving years late still updates its own year after the restart.
     _land(spark, landing, "c", [_commit(3, "2019-07-07", "Brazil", 1.5, dt.datetime(2024, 1, 1))])
     jobs.start_commitment_totals(jobs.read_feed(spark, os.path.join(landing, "*"), "commitments", 1), out, ckpt, available_now=True).awaitTermination()
-    got = {(r.year, r.country): (r.n_rows, r.value_usd) for r in spark.read.parquet(out).collect()}
+    got = {(r.year, r.country): (r.n_rows, r.value_usd) for r in jobs.read_published(spark, out).collect()}
     assert got == {(2019, "Brazil"): (3, 21.5), (2020, None): (1, 0.0)}
 
 
@@ -51,3 +51,21 @@ def test_orphan_alerts_once(spark, out_dir):
         jobs.start_orphan_alerts(jobs.read_feed(spark, os.path.join(landing, "*"), "commitments"), activities, out, ckpt, available_now=True).awaitTermination()
     alerts = spark.read.parquet(out)
     assert alerts.count() == 2 and alerts.where(F.col("activity_id") != 9).count() == 0
+
+
+def test_balances_count_each_payment_once_over_two_feeds_and_a_restart(spark, out_dir):
+    place = lambda *parts: os.path.join(out_dir, *parts)
+    t = dt.datetime(2020, 1, 5)
+    pay = lambda i, activity, value: (i, activity, t, "Advance", value, "USD", t)
+    for name, committed, paid in (
+        ("a", [_commit(1, "2019-03-01", "Brazil", 10.0, t), _commit(1, None, "Brazil", 10.0, t)], [pay(1, 1, 4.0), pay(2, 5, None)]),
+        ("b", [_commit(2, "n/a", None, float("nan"), t)], [pay(1, 1, 4.0), pay(3, 1, -1.0)]),
+    ):
+        _land(spark, place("c"), name, committed)
+        _land(spark, place("d"), name, paid, "disbursements")
+        jobs.start_payment_dedup(jobs.read_feed(spark, place("d", "*"), "disbursements"), place("once"), place("k1"), available_now=True).awaitTermination()
+        jobs.start_project_balances(
+            jobs.read_feed(spark, place("c", "*"), "commitments"), jobs.read_feed(spark, place("once"), "disbursements"),
+            place("out"), place("k2"), available_now=True).awaitTermination()
+    got = {tuple(r) for r in jobs.read_published(spark, place("out")).collect()}
+    assert got == {(1, 20.0, 3.0, 2, 17.0), (2, 0.0, 0.0, 0, 0.0), (5, 0.0, 0.0, 1, 0.0)}

@@ -27,18 +27,24 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
            "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 #: Elements and names that say what a branch is for, other than the page's main text.
-_ASIDE_TAGS = frozenset("head nav footer aside form button select dialog svg object menu script style textarea noscript iframe template".split())
+_ASIDE_TAGS = frozenset("head nav footer aside button select dialog svg object menu script style textarea noscript iframe template".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "footer menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar".split())
+#: Bytes of text outside links that make more than a stray remark.
+_PASSAGE = 50
+
+
+def _digest(parts: list[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts)) - (1 << 63)
 
 
 class _Tree:
     """Elements of one page, each after its parent, and its text with the breaks between blocks."""
 
     def __init__(self, source: str):
-        self.parent, self.path, self.tag, self.aside = [-1], [""], [""], [False]
+        self.parent, self.path, self.node, self.tag, self.aside, self.hinted = [-1], [""], [0], [""], [False], [False]
         self.text: list[tuple[int, str] | None] = []
         stack, at = [0], 0
         while at < len(source):
@@ -74,8 +80,10 @@ class _Tree:
             names = {n for found in _NAMES.findall(mark[3]) for n in re.split(r"[^a-z]+", "".join(found).lower())} - {""}
             self.parent.append(stack[-1])
             self.path.append(f"{self.path[stack[-1]]}/{'.'.join([tag, *sorted(names)])}"[-400:])
+            self.node.append(_digest([self.path[-1]]))
             self.tag.append(tag)
-            self.aside.append(tag in _ASIDE_TAGS or tag not in ("html", "body", "article", "main") and not names.isdisjoint(_ASIDE_NAMES))
+            self.aside.append(tag in _ASIDE_TAGS)
+            self.hinted.append(tag == "form" or tag not in ("html", "body", "article", "main") and not names.isdisjoint(_ASIDE_NAMES))
             if tag in _RAW:
                 close = _RAW[tag].search(source, at)
                 at = close.start() if close else len(source)
@@ -91,90 +99,116 @@ class _Tree:
     def main(self) -> list[bool]:
         return self.inherited([t in ("article", "main") for t in self.tag])
 
-    def branches(self) -> list[tuple[str, int, int]]:
-        """Path, content and presentation of every block outside the main text."""
-        contents: list[list[str]] = [[] for _ in self.tag]
-        children: list[list[str]] = [[] for _ in self.tag]
+    def contents(self) -> list[int]:
+        """What each element holds, with its place in the tree; the first is the whole page's."""
+        parts: list[list[str]] = [[str(node)] for node in self.node]
         for piece in self.text:
             if piece and not piece[1].isspace():
-                contents[piece[0]].append(piece[1].strip())
+                parts[piece[0]].append(piece[1].strip())
+        found = [0] * len(parts)
+        for i in range(len(parts) - 1, -1, -1):
+            found[i] = _digest(parts[i])
+            if i:
+                parts[self.parent[i]].append(str(found[i]))
+        return found
+
+    def branches(self) -> set[tuple[int, str, int]]:
+        """Each block's node with its content, its presentation, and once by itself."""
+        children: list[list[str]] = [[] for _ in self.tag]
         for i in range(len(self.tag) - 1, 0, -1):
-            contents[self.parent[i]].append(xxhash.xxh64_hexdigest("\n".join(contents[i])))
             children[self.parent[i]].append(self.tag[i])
-        digest = lambda parts: xxhash.xxh64_intdigest("\n".join(parts)) - (1 << 63)
-        holds_main = [False] * len(self.tag)
-        main = self.main()
-        for i in range(len(self.tag) - 1, 0, -1):
-            holds_main[self.parent[i]] |= main[i] or holds_main[i]
-        return [(self.path[i], digest(contents[i]), digest(children[i])) for i in range(1, len(self.tag))
-                if not (main[i] or holds_main[i] or self.tag[i] in _INLINE)]
+        found = set()
+        for node, tag, content, style in zip(self.node[1:], self.tag[1:], self.contents()[1:], children[1:]):
+            if tag not in _INLINE:
+                found |= {(node, "content", content), (node, "style", _digest(style)), (node, "page", 0)}
+        return found
 
-    def kept(self, common: set[str]) -> str:
-        """The main text without the branches in ``common`` and those that name another purpose."""
+    def kept(self, common: set[int]) -> str:
+        """The main text without what is in ``common`` and branches that name another purpose."""
         main = self.main()
-        anywhere = not any(main)
+        linked = self.inherited([tag == "a" for tag in self.tag])
+        sizes = [0] * len(self.tag)
+        for piece in self.text:
+            if piece and not linked[piece[0]]:
+                sizes[piece[0]] += len("".join(piece[1].split()).encode())
         gone = self.inherited([
-            aside or tag == "header" and not inside or path in common and not inside
-            for aside, tag, inside, path in zip(self.aside, self.tag, main, self.path)])
+            aside or content in common or not inside and (tag == "header" or node in common)
+            for aside, tag, inside, node, content in zip(self.aside, self.tag, main, self.node, self.contents())])
+        gone = self.inherited([a or b for a, b in zip(gone, self.hinted)])
+        held = [sum(size for size, out, inside in zip(sizes, gone, main) if not out and inside == where) for where in (False, True)]
+        anywhere = not held[True] or held[False] >= _PASSAGE
+        title = self.inherited([tag == "h1" for tag in self.tag])
         blocks: list[list[str]] = [[]]
         for piece in self.text:
             if piece is None:
                 if blocks[-1]:
                     blocks.append([])
-            elif not gone[piece[0]] and (anywhere or main[piece[0]]):
+            elif not gone[piece[0]] and (anywhere or main[piece[0]] or title[piece[0]]):
                 blocks[-1].append(piece[1])
         texts = (" ".join(html.unescape("".join(block)).split()) for block in blocks)
         return "\n\n".join(text for text in texts if text)
 
 
 def common_branches(pages: DataFrame, least_pages: int = 8, least_importance: float = 0.3) -> DataFrame:
-    """``(host, paths)``: branches that hardly tell a host's pages apart.
-
-    All pages of a host are merged into one tree whose nodes are paths of elements
-    and their names.  A node's importance is the larger of two entropies, over the
-    contents and over the child elements with which pages fill it, on a scale from
-    0 (all alike) to 1 (all different).  Nodes on fewer than ``least_pages`` pages
-    are left alone.  Contents are counted before they travel, however large a host.
+    """``(host, common)``: nodes that hardly tell a host's pages apart, and their common contents.
+
+    All pages of a host are merged into one tree whose nodes are elements and their
+    names below the same parents.  A node's importance is the larger of two entropies,
+    over the contents and over the child elements with which pages fill it, on a scale
+    from 0 (all alike) to 1 (all different); a single content's is 1 less the entropy
+    of the pages that hold it there.  Nodes on fewer than ``least_pages`` pages
+    are left alone.  Copies of a page count once, as far as 64 marks tell pages
+    apart.  Contents are counted before they travel, however large a host.
     """
 
     def list_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            rows = [(host, *branch) for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist())
-                    for branch in set(_Tree(page or "").branches())]
-            columns = list(zip(*rows)) or [[]] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))],
-                                  ["host", "path", "content", "style"])
-
-    found = pages.select("host", "html").mapInArrow(list_branches, "host string, path string, content long, style long")
-    both = found.select("host", "path", F.explode(F.array(
-        F.struct(F.lit("content").alias("kind"), F.col("content").alias("value")),
-        F.struct(F.lit("style").alias("kind"), F.col("style").alias("value")))).alias("x"))
-    counts = both.groupBy("host", "path", "x.kind", "x.value").count()
+            rows = []
+            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+                mark = xxhash.xxh64_intdigest(page or "") & 63
+                rows += [(host, *branch, mark) for branch in _Tree(page or "").branches()]
+            columns = list(zip(*rows)) or [[]] * 5
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int32()))],
+                                  ["host", "node", "kind", "value", "mark"])
+
+    found = pages.select("host", "html").mapInArrow(list_branches, "host string, node long, kind string, value long, mark int")
+    # Said here, as the join below would say it for one side alone, and pages would be read once more.
+    found = found.where("host is not null and node is not null")
+    counts = found.groupBy("host", "node", "kind", "value").agg(
+        F.count("*").alias("rows"), F.bit_count(F.bit_or(F.expr("shiftleft(1L, mark)"))).alias("marks"))
+    # So many different pages use so many of the 64 marks, give or take a few; far more rows than that hold copies.
+    pages_marked = F.when(F.col("marks") < 64, F.round(-64 * F.log(1 - F.col("marks") / 64)))
+    different = F.when(F.col("rows") > 1.25 * pages_marked + 1, pages_marked).otherwise(F.col("rows"))
+    counts = counts.select("host", "node", "kind", "value", different.cast("double").alias("n"))
     # Entropy to the base of the number of pages: 1 - sum(n log n) / (m log m).
-    nodes = counts.groupBy("host", "path", "kind").agg(
-        F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("alike"))
-    importance = 1 - F.col("alike") / (F.col("pages") * F.log("pages"))
-    low = nodes.where(F.col("pages") >= least_pages).groupBy("host", "path").agg(F.max(importance).alias("importance"))
-    return low.where(F.col("importance") < least_importance).groupBy("host").agg(F.collect_list("path").alias("paths"))
+    of = lambda kind, value: F.sum(F.when(F.col("kind") == kind, value))
+    entropy = lambda kind: 1 - of(kind, F.col("n") * F.log("n")) / (of(kind, F.col("n")) * F.log(of(kind, F.col("n"))))
+    nodes = counts.groupBy("host", "node").agg(
+        of("page", F.col("n")).alias("pages"), F.greatest(entropy("content"), entropy("style")).alias("importance"))
+    low = nodes.where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
+    often = counts.where(F.when(F.col("kind") == "content", F.col("n")) >= least_pages ** (1 - least_importance))
+    same = often.join(low, ["host", "node"]).where(1 - F.log("n") / F.log("pages") < least_importance)
+    return low.select("host", "node").union(same.select("host", "value")).groupBy("host").agg(F.collect_list("node").alias("common"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    The main text is what ``article`` or ``main`` elements hold, or else the whole
-    body, without branches of low importance on their host (see
+    The main text is the body without branches of low importance on their host (see
     ``common_branches``) or whose elements and names stand for menus, headers,
-    footers, notices, adverts, forms and comments.  Character references are
+    footers, notices, adverts, forms and comments.  ``article`` and ``main`` elements are evidence: a common branch in them only
+    goes where its content is common too, and beside them headlines stay, and all other text
+    if it is more than a stray remark or links.  Character references are
     decoded, white space within a block becomes one space, and blocks are joined by
     an empty line.  Null and empty pages have an empty text; pages without a host
     are merged like those of one host.  Repeated rows are each returned.
     """
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host_of(F.col("url")).alias("host"))
-    known = pages.join(common_branches(pages), "host", "left").select("page_id", "url", "html", "paths")
+    known = pages.join(common_branches(pages), "host", "left").select("page_id", "url", "html", "common")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            texts = [_Tree(page or "").kept(set(paths or ())) for page, paths in zip(batch["html"].to_pylist(), batch["paths"].to_pylist())]
+            texts = [_Tree(page or "").kept(set(common or ())) for page, common in zip(batch["html"].to_pylist(), batch["common"].to_pylist())]
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     return known.mapInArrow(extract, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")

@@ -61,3 +61,19 @@ def test_main_text_without_the_hosts_frame(spark):
     expected = [(i, f"Story {i}\n\nOne & two {i}\n\nThree") for i in [*range(12), 0]]
     assert sorted(got) == sorted([*expected, (20, "A\n\nx <y>\n\nz"), (21, ""), (22, ""), (23, "a < b")])
     assert pages.main_text(table.limit(0)).count() == 0
+
+
+def texts_of(spark, sources):
+    table = spark.createDataFrame([(i, f"http://h.org/{i}", page) for i, page in enumerate(sources)], "page_id long, url string, html string")
+    return [r["text"] for r in pages.main_text(table).orderBy("page_id").collect()]
+
+
+def test_articles_are_evidence_and_no_gate(spark):
+    """Made-up pages: repeated text goes from articles too, and a teaser card doesn't hide the story beside it."""
+    story = lambda i: f"Story {i} goes on for more than a few words, as main text does on most pages."
+    repeated = [f"<body><article><p>{story(i)}</p><p class=terms>{'Not this time.' if i == 5 else 'Read our terms.'}</p></article></body>" for i in range(12)]
+    teaser = f"<body><h1>Title</h1><div><p>{story(50)}</p><p>Yes.</p></div><article>Next week</article></body>"
+    # Copies of one page don't make its text common.
+    copies = ["<body><article><section>Only here</section></article></body>"] * 20
+    assert texts_of(spark, [*repeated, teaser, *copies]) == [
+        *(story(i) + "\n\nNot this time." * (i == 5) for i in range(12)), f"Title\n\n{story(50)}\n\nYes.\n\nNext week", *["Only here"] * 20]

@@ -123,6 +123,26 @@ class _Tree:
                 found |= {(node, "content", content), (node, "style", _digest(style)), (node, "page", 0)}
         return found
 
+    def unhinted(self, gone: list[bool], main: list[bool], sizes: list[int]) -> list[bool]:
+        """The hints of forms and names, without those on elements around the page's main text.
+
+        Such an element holds more text than all that lies outside hints: more than
+        nine times as much, unless it alone holds text of ``article`` or ``main``.
+        """
+        hinted = list(self.hinted)
+        while any(hinted):
+            top, held, in_main = [0] * len(hinted), [0] * len(hinted), [0] * len(hinted)
+            for i in range(len(hinted)):
+                top[i] = (top[self.parent[i]] or hinted[i] * i) if i else 0
+                if not gone[i]:
+                    held[top[i]] += sizes[i]
+                    in_main[top[i]] += sizes[i] * main[i]
+            best = max((i for i in range(1, len(hinted)) if hinted[i] and top[i] == i), key=lambda i: (in_main[i] > 0, held[i]))
+            if held[best] < _PASSAGE or held[best] <= held[0] * (1 if in_main[best] and not in_main[0] else 9):
+                break
+            hinted[best] = False
+        return hinted
+
     def kept(self, common: set[int]) -> str:
         """The main text without what is in ``common`` and branches that name another purpose."""
         main = self.main()
@@ -134,7 +154,7 @@ class _Tree:
         gone = self.inherited([
             aside or content in common or not inside and (tag == "header" or node in common)
             for aside, tag, inside, node, content in zip(self.aside, self.tag, main, self.node, self.contents())])
-        gone = self.inherited([a or b for a, b in zip(gone, self.hinted)])
+        gone = self.inherited([a or b for a, b in zip(gone, self.unhinted(gone, main, sizes))])
         held = [sum(size for size, out, inside in zip(sizes, gone, main) if not out and inside == where) for where in (False, True)]
         anywhere = not held[True] or held[False] >= _PASSAGE
         title = self.inherited([tag == "h1" for tag in self.tag])
@@ -196,7 +216,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     The main text is the body without branches of low importance on their host (see
     ``common_branches``) or whose elements and names stand for menus, headers,
-    footers, notices, adverts, forms and comments.  ``article`` and ``main`` elements are evidence: a common branch in them only
+    footers, notices, adverts, forms and comments, unless these hold the page's main
+    text.  ``article`` and ``main`` elements are evidence: a common branch in them only
     goes where its content is common too, and beside them headlines stay, and all other text
     if it is more than a stray remark or links.  Character references are
     decoded, white space within a block becomes one space, and blocks are joined by

@@ -77,3 +77,14 @@ def test_articles_are_evidence_and_no_gate(spark):
     copies = ["<body><article><section>Only here</section></article></body>"] * 20
     assert texts_of(spark, [*repeated, teaser, *copies]) == [
         *(story(i) + "\n\nNot this time." * (i == 5) for i in range(12)), f"Title\n\n{story(50)}\n\nYes.\n\nNext week", *["Only here"] * 20]
+
+
+def test_wrappers_around_the_main_text_stay(spark):
+    """Made-up pages inside a form, or an element named for the sidebar it has."""
+    story = "This is the page's main text, and it is long enough to be told from a remark."
+    rest = "<div class=comments><p>First!</p></div><form>Search</form>"
+    body = f"<article><p>{story}</p></article>{rest}"
+    found = texts_of(spark, [
+        f"<body><form id=aspnetForm><nav>Menu</nav>{body}</form></body>", f"<body><p>Our paper</p><div class='content has-sidebar'>{body}</div></body>",
+        f"<body><form><div class='content has-sidebar'><p>{story}</p>{rest}</div></form></body>"])
+    assert found == [story] * 3

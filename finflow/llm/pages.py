@@ -44,7 +44,7 @@ class _Tree:
     """Elements of one page, each after its parent, and its text with the breaks between blocks."""
 
     def __init__(self, source: str):
-        self.parent, self.path, self.node, self.tag, self.aside, self.hinted = [-1], [""], [0], [""], [False], [False]
+        self.parent, self.node, self.tag, self.aside, self.hinted = [-1], [0], [""], [False], [False]
         self.text: list[tuple[int, str] | None] = []
         stack, at = [0], 0
         while at < len(source):
@@ -79,8 +79,7 @@ class _Tree:
                 continue
             names = {n for found in _NAMES.findall(mark[3]) for n in re.split(r"[^a-z]+", "".join(found).lower())} - {""}
             self.parent.append(stack[-1])
-            self.path.append(f"{self.path[stack[-1]]}/{'.'.join([tag, *sorted(names)])}"[-400:])
-            self.node.append(_digest([self.path[-1]]))
+            self.node.append(_digest([str(self.node[stack[-1]]), tag, *sorted(names)]))
             self.tag.append(tag)
             self.aside.append(tag in _ASIDE_TAGS)
             self.hinted.append(tag == "form" or tag not in ("html", "body", "article", "main") and not names.isdisjoint(_ASIDE_NAMES))

@@ -88,3 +88,11 @@ def test_wrappers_around_the_main_text_stay(spark):
         f"<body><form id=aspnetForm><nav>Menu</nav>{body}</form></body>", f"<body><p>Our paper</p><div class='content has-sidebar'>{body}</div></body>",
         f"<body><form><div class='content has-sidebar'><p>{story}</p>{rest}</div></form></body>"])
     assert found == [story] * 3
+
+
+def test_deep_branches_of_a_host_stay_apart(spark):
+    """Made-up pages whose branches differ only far above long lists of names."""
+    names = " ".join("abcdefghij"[i % 10] * (i % 17 + 2) for i in range(120))
+    page = lambda i: "".join(f"<div class={side}><div class='{names}'><p>{text}</p></div></div>" for side, text in (
+        ("left", "The same on all pages"), ("right", f"Own {i}")))
+    assert texts_of(spark, map(page, range(9))) == [f"Own {i}" for i in range(9)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finflow.llm.components import connected_components
-from finflow.llm.tables import checkpointed, read, slices, words_of
+from finflow.llm.tables import checkpointed, read, slices, stored, words_of
 
 _ONE = np.left_shift(np.uint32(1), np.arange(32, dtype=np.uint32))
 #: All ways to flip nothing or one bit, and exactly two bits, of a 32-bit half.
@@ -182,6 +182,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest ``doc_id``."""
-    groups = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """One row of each group of near copies: the one with the smallest ``doc_id``.
+
+    Rows without a ``doc_id`` come last, and stay where their group has no other.
+    Rows that repeat one are told apart by a key of their own, which is written
+    with them so that it stays the same.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").drop("_row")

@@ -69,6 +69,15 @@ def test_fingerprints_and_groups(documents):
     assert simhash.near_duplicates(documents([])).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, documents):
+    rows = [(None, "alone and without an id"), (5, "one text three times"), (5, "one text three times"), (None, "one text three times"),
+            (7, "copies that have no smaller id"), (9, "copies that have no smaller id"), (7, "another text under the same id"),
+            (None, "nobody here has an id"), (None, "nobody here has an id")]
+    kept = simhash.keep_first_copies(spark, documents(rows), "")
+    assert kept.columns == documents(rows).columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted({rows[i] for i in (0, 1, 4, 6, 7)}, key=str)
+
+
 def test_crowded_halves_keep_all_components():
     pick = np.random.default_rng(5)
     bits = np.unique(np.concatenate([[np.uint64(7)], *([np.uint64(7) ^ np.bitwise_or.reduce(

@@ -32,12 +32,15 @@ def _tile(queries: pa.Table, rows: pa.Table, k: int) -> tuple[np.ndarray, ...]:
     others, x = _matrix(rows)
     order = np.argsort(others, kind="stable")
     others, x = others[order], x[order]
-    # Of equal vectors only the k + 1 with the smallest ids can be in any answer.
+    # Of equal vectors only those with the k + 1 smallest ids can be in any answer, and of one id's only k.
     _, same = np.unique(x.view(f"V{x.itemsize * x.shape[1]}")[:, 0], return_inverse=True)
     by_class = np.argsort(same, kind="stable")
     first = np.r_[True, np.diff(same[by_class]) > 0]
-    turn = np.arange(len(same)) - np.flatnonzero(first)[np.cumsum(first) - 1]
-    keep = np.sort(by_class[turn <= k])
+    new = first | np.r_[True, np.diff(others[by_class]) != 0]
+    place, number = np.arange(len(same)), np.cumsum(new)
+    turn = number - number[np.flatnonzero(first)][np.cumsum(first) - 1]
+    copy = place - np.flatnonzero(new)[number - 1]
+    keep = np.sort(by_class[(turn <= k) & (copy < k)])
     others, x = others[keep], x[keep].astype(np.float64)
     q = q.astype(np.float64)
     (qs, qc, _, qn, qe), (xs, xc, xn, _, xe) = _quantised(q), _quantised(x)

@@ -49,6 +49,12 @@ def test_nearest_equal_a_full_search(spark):
     assert vectors.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_copies_of_the_query_take_no_places(spark):
+    table = spark.createDataFrame([(i, [1.0, 2.0]) for i in [0] * 10 + [7] * 2 + list(range(20, 30))], "vec_id long, embedding array<float>")
+    got = vectors.nearest(table, table.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [7, 7, 20, 21, 22]
+
+
 def test_main_text_without_the_hosts_frame(spark):
     """Made-up pages: a notice that a host repeats goes although no name gives it away."""
     page = lambda i: (f"<html><head><title>T{i}</title></head><body><div class='top-nav'>Menu {i}</div><section>Read this first.</section>"

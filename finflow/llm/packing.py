@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -14,13 +14,23 @@ from pyspark.sql import functions as F
 
 from finflow.llm.tables import checkpointed, read, slices
 
-#: A stretch that byte-level BPE encodes on its own: white space, then what follows up to the next space or line end.
-_STRETCH = re.compile(r"\s*\S+(?:(?![ \n])\s+(?:\S+|\Z))*|\s+")
-_MOST_CACHED = 400_000
+#: How byte-level BPE splits text before it merges: endings like 's, letters, digits and signs with a space before them, white space.
+_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if it is visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class _Encoder:
-    """Ids of whole texts; each stretch of text is encoded once and remembered."""
+    """Ids of whole texts by a file of the ``tokenizers`` library.
+
+    Where the file is plain byte-level BPE whose ids rise in the order of its merges,
+    ``tiktoken`` finds the same ids in half the time.
+    """
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer
@@ -28,20 +38,23 @@ class _Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(model)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, np.ndarray] = {}
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [[] if any(s in t for s in self.special) else _STRETCH.findall(t) for t in texts]
-        new = list({p for part in parts for p in part}.difference(self.known))
-        if len(self.known) + len(new) > _MOST_CACHED:
-            self.known.clear()
-            new = list({p for part in parts for p in part})
-        for at in range(0, len(new), 20_000):
-            some = new[at:at + 20_000]
-            self.known.update(zip(some, (np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-        known = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(known, part)), dtype="<u4") if part else
-                np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4") for part, t in zip(parts, texts)]
+        parts = json.loads(model)
+        bpe, split = parts["model"], parts["pre_tokenizer"] or {}
+        self.fast = None
+        if (bpe["type"], split.get("type"), split.get("add_prefix_space"), split.get("use_regex", True), parts["normalizer"]) == ("BPE", "ByteLevel", False, True, None):
+            joined = ["".join(m.split(" ") if isinstance(m, str) else m) for m in bpe["merges"]]
+            ids = [bpe["vocab"][m] for m in joined]
+            byte = _byte_letters()
+            if ids == sorted(ids) and not bpe.get("dropout") and not bpe.get("ignore_merges") and byte.keys() <= bpe["vocab"].keys():
+                from tiktoken import Encoding
+
+                ranks = {bytes(map(byte.__getitem__, t)): bpe["vocab"][t] for t in {*byte, *joined}}
+                self.fast = Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, text: str) -> np.ndarray:
+        if self.fast and not any(s in text for s in self.special):
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
 
 _encoders: dict[int, _Encoder] = {}
@@ -54,17 +67,17 @@ def token_pieces(
 
     Only the first piece of a cut document may be shorter than ``length``.  Null
     texts are empty and give the end id alone.  ``tokenizer`` is a file of the
-    ``tokenizers`` library with byte-level BPE that splits on white space.
+    ``tokenizers`` library.
     """
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One encoder for the worker process, so that later tasks find its stretches.
+        # One encoder for the worker process, so that later tasks find it ready.
         encode = _encoders.get(key := zlib.crc32(model.value.encode())) or _encoders.setdefault(key, _Encoder(model.value))
         for batch in slices(batches, "text", 4 << 20):
             rows: list[tuple] = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encode([t or "" for t in batch["text"].to_pylist()])):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), (encode(t or "") for t in batch["text"].to_pylist())):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 stop = len(ids) % length or length
                 start = 0

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, FloatType, IntegerType, LongType, StringType
+from pyspark.sql.types import BinaryType, DoubleType, FloatType, IntegerType, IntegralType, LongType, StringType
 
 from finflow.functions.numeric import nan_to_null
 from finflow.operators.stats import exact_quantiles
@@ -138,12 +140,46 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False, l
     )
 
 
-def page_rows(df: DataFrame, order_by: str, offset: int, limit: int) -> DataFrame:
-    """One sorted page of raw rows with their 1-based position; the sort key must be unique.
+def key_ranges(df: DataFrame, key: str, most: int = 4096) -> list[tuple[int, int, int]]:
+    """``(first, last, rows)`` of at most ``most`` ranges of a whole-number key, in order, empty ones left out.
 
-    Planned as a top-k (``offset + limit`` rows per task), not a full sort.
+    Together they hold every row that has a key.  Serving many pages, compute them once.
     """
-    page = df.orderBy(F.col(order_by).asc()).offset(offset).limit(limit)
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return []
+    bits = 0
+    while (high >> bits) - (low >> bits) >= most:
+        bits += 1
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.shiftright(F.col(key).cast("long"), bits).alias("cell")).count().collect()
+    return sorted((r["cell"] << bits, ((r["cell"] + 1) << bits) - 1, r["count"]) for r in counts)
+
+
+def page_rows(df: DataFrame, order_by: str, offset: int, limit: int, ranges: list[tuple[int, int, int]] | None = None) -> DataFrame:
+    """One sorted page of raw rows with their 1-based position; the sort key must be unique and never NULL.
+
+    With a whole-number key, rows are counted by ranges of the key (``ranges``, from
+    :func:`key_ranges`), and only the ranges that hold the page are read and sorted,
+    however far down it lies.  Ranges much larger than the page are counted again in
+    finer ones.  Other keys are sorted from the start (``offset + limit`` rows per task).
+    """
+    key, rows, before = F.col(order_by), df, 0
+    if isinstance(df.schema[order_by].dataType, IntegralType):
+        ranges = key_ranges(df, order_by) if ranges is None else ranges
+        while ranges:
+            ends = list(accumulate(n for _, _, n in ranges))
+            first = bisect_right(ends, offset - before)
+            last = bisect_left(ends, offset - before + limit)
+            held = ranges[first:last + 1]
+            if not held:
+                return df.where(F.lit(False)).select(F.lit(0).cast("bigint").alias("row_number"), *df.columns)
+            before += ends[first] - held[0][2]
+            low, high, inside = held[0][0], held[-1][1], sum(n for _, _, n in held)
+            rows = df.where((key >= low) & (key <= high))
+            if inside <= 10 * limit + 10_000 or len(held) == len(ranges) > 1 or low == high:
+                break
+            ranges = key_ranges(rows, order_by)
+    page = rows.orderBy(key.asc()).offset(offset - before).limit(limit)
     # The page holds at most ``limit`` rows.
-    pos = (F.row_number().over(Window.orderBy(F.col(order_by).asc())) + F.lit(offset)).cast("bigint")
+    pos = (F.row_number().over(Window.orderBy(key.asc())) + F.lit(offset)).cast("bigint")
     return page.select(pos.alias("row_number"), *df.columns)

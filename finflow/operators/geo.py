@@ -47,6 +47,26 @@ def geo_clusters(df: DataFrame, lat: str = "lat", lon: str = "lon", zoom: int =
     )
 
 
+def cluster_pyramid(
+    df: DataFrame, lat: str = "lat", lon: str = "lon", label: str = "sector", deepest: int = 18, cell_px: int = 80
+) -> DataFrame:
+    """Clusters of every zoom from 0 to ``deepest``, with the label of points that stand alone.
+
+    Points are read once, into the cells of the deepest zoom; four cells make one of
+    the zoom above, so all others are sums of these.  Each zoom has the cells and
+    counts that :func:`geo_clusters` gives it.
+    """
+    width = grid_width(deepest, cell_px)
+    finest = located(df, lat, lon).groupBy(mercator_cell_x(lon, width).alias("x"), mercator_cell_y(lat, width).alias("y")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(lat).alias("lat"), F.sum(lon).alias("lon"), F.max(F.coalesce(label, F.lit("N/A"))).alias("label"))
+    levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+    above = lambda axis: F.expr(f"shiftright({axis}, {deepest} - zoom)").alias(f"cell_{axis}")
+    cells = levels.groupBy("zoom", above("x"), above("y")).agg(
+        F.sum("n").alias("n"), F.sum("lat").alias("lat"), F.sum("lon").alias("lon"), F.max("label").alias("label"))
+    return cells.select("zoom", "cell_x", "cell_y", "n", (F.col("lat") / F.col("n")).alias("centre_lat"), (F.col("lon") / F.col("n")).alias("centre_lon"),
+                        F.when(F.col("n") == 1, F.col("label")).alias("popup"))
+
+
 def valid_locations(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Located rows with coordinates on the globe and not the (0, 0) placeholder."""
     la, lo = F.col(lat), F.col(lon)

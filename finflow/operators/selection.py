@@ -84,6 +84,16 @@ def year_range_predicate(col: str, first: int | None, last: int | None) -> Colum
     return _and(preds)
 
 
+def year_text_predicates(col: str, first: int | None, last: int | None) -> list[Column]:
+    """What the years ``first`` .. ``last`` imply for the text of an ISO date.
+
+    Such texts sort like their dates, and a comparison with stored text reaches the
+    scan, where a comparison with a parsed date can't.  Unreadable texts may pass.
+    """
+    c = F.col(col)
+    return ([] if first is None else [c >= F.lit(f"{first:04d}")]) + ([] if last is None else [c < F.lit(f"{last + 1:04d}")])
+
+
 def filter_years(df: DataFrame, col: str, first: int | None, last: int | None) -> DataFrame:
     return df.where(year_range_predicate(col, first, last))
 
@@ -129,7 +139,8 @@ class Selection:
     amount: tuple[float, float] | None = None
     years: tuple[int, int] | None = None
 
-    def predicates(self, time_col: str = "txn_on", value_col: str = "value_usd") -> list[Column]:
+    def predicates(self, time_col: str = "txn_on", value_col: str = "value_usd", text_col: str | None = None) -> list[Column]:
+        """What selected rows fulfil; ``text_col`` names the stored text that ``time_col`` was read from."""
         preds: list[Column] = []
         if self.region is not None:
             preds.append(F.col("region") == F.lit(self.region))
@@ -144,10 +155,13 @@ class Selection:
             preds.append(F.col(value_col).between(float(lo), float(hi)))
         first, last = self.years if self.years is not None else (None, None)
         preds.append(year_range_predicate(time_col, first, last))
+        if text_col is not None:
+            preds += year_text_predicates(text_col, first, last)
         return preds
 
     def apply(self, df: DataFrame, time_col: str = "txn_on", value_col: str = "value_usd") -> DataFrame:
-        return where_all(df, self.predicates(time_col, value_col))
+        text_col = "txn_date" if time_col == "txn_on" and dict(df.dtypes).get("txn_date") == "string" else None
+        return where_all(df, self.predicates(time_col, value_col, text_col))
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:

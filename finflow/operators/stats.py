@@ -1,15 +1,15 @@
 """Distribution statistics: exact and approximate quantiles, box statistics,
 correlation matrices, histograms.
 
-Exact quantiles never gather a group into one task.  Values are range-sorted
-globally by (group, value), so a group holding a third of all rows spreads over
-many partitions; each row's position inside its group comes from per-partition
-counts (a table of at most partitions + groups rows).  Only the handful of
-rows at the wanted positions are then picked out.
+Exact quantiles are found by counting in narrow ranges: sketches say between which
+values each one lies, and only values in between are told apart when the rows are
+counted.  Nothing is sorted or copied as a whole, and a group holding a third of
+all rows is counted down in every task before any of it moves.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,20 +29,6 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column | None:
     return reduce(lambda a, b: a & b, conds) if conds else None
 
 
-def ordered_values(df: DataFrame, by, value: str) -> DataFrame:
-    """The present values of ``value`` with their group keys, globally sorted and materialised.
-
-    Columns: ``by``, ``_v`` and ``_rid``, a row id whose high bits are the
-    partition and low bits the row's place in it.  The sorted copy is
-    checkpointed to the shared checkpoint directory so that every later pass
-    sees the same partitions, in the same order, even after executor loss.
-    """
-    by = list(by)
-    vals = df.select(*by, nan_to_null(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
-    ordered = vals.orderBy(*by, "_v").checkpoint(eager=True)
-    return ordered.withColumn("_rid", F.monotonically_increasing_id())
-
-
 def global_positions(df: DataFrame, order_cols, out: str = "position") -> DataFrame:
     """Adds the 1-based position of each row in the global order of ``order_cols``.
 
@@ -62,58 +48,76 @@ def global_positions(df: DataFrame, order_cols, out: str = "position") -> DataFr
     return placed.select(pos.cast("bigint").alias(out), *df.columns)
 
 
-def _positions(ordered: DataFrame, by) -> DataFrame:
-    """Per (partition, group): rows, first local row number and the group's start offset and size."""
-    by = list(by)
-    part = F.shiftright(F.col("_rid"), _LOCAL_BITS)
-    local = F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK))
-    summ = ordered.groupBy(part.alias("_part"), *by).agg(F.count(F.lit(1)).alias("_c"), F.min(local).alias("_lo"))
-    w = Window.partitionBy(*by).orderBy("_part")
-    return summ.withColumn(
-        "_start", F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).withColumn("_n", F.sum("_c").over(Window.partitionBy(*by)))
+def running_totals(df: DataFrame, order_cols, value: str, out: str = "before") -> DataFrame:
+    """Adds the sum of ``value`` over all rows before this one in the global order of ``order_cols``.
+
+    Works as :func:`global_positions` does: each range of the sorted rows adds up its
+    own, and starts from the total of the ranges before it.
+    """
+    ordered = df.orderBy(*order_cols).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
+    earlier = lambda w: F.coalesce(w, F.lit(0))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy("_part").agg(F.sum(value).alias("_sum")).select("_part", earlier(F.sum("_sum").over(before)).alias("_start"))
+    inside = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    return ordered.withColumn("_inside", earlier(F.sum(value).over(inside))).join(F.broadcast(starts), "_part").select(
+        *df.columns, (F.col("_start") + F.col("_inside")).alias(out))
+
+
+def _narrowed(df: DataFrame, by, probs, margin: float, accuracy: int) -> DataFrame:
+    """Exact quantiles of ``_v`` by ``by``, with ``_missed`` where a range of ``margin`` did not hold one."""
+    wanted = sorted(set(probs))
+    around = [min(1.0, max(0.0, p + side * margin)) for p in wanted for side in (-1, 1)]
+    sketched = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", around, accuracy).alias("_q"))
+    few = F.col("_n") * F.lit(margin) < 3  # a margin of no three rows: tell all values apart
+    ranges = written(sketched.select(*by, "_n", *[
+        F.when(few, F.lit(end)).otherwise(F.col("_q")[2 * i + side]).alias(f"_{name}{i}")
+        for i in range(len(wanted)) for side, (name, end) in enumerate((("lo", -math.inf), ("hi", math.inf)))]))
+    v, r = df.alias("v"), ranges.alias("r")
+    # Values outside all ranges stand for the last range below them.
+    value, outside = F.lit(None).cast("double"), F.lit(True)
+    for i in range(len(wanted)):
+        above, upto = F.col("_v") >= F.col(f"_lo{i}"), F.col("_v") <= F.col(f"_hi{i}")
+        value = F.when(above, F.when(upto, F.col("_v")).otherwise(F.greatest(F.col(f"_hi{i}"), value))).otherwise(value)
+        outside = F.when(above & upto, F.lit(False)).otherwise(outside)
+    counts = v.join(r, _null_safe_on(v, r, by)).select(*[F.col(f"v.{k}").alias(k) for k in by], "_n", value.alias("_v"), outside.alias("_out"))
+    counts = counts.groupBy(*by, "_n", "_v", "_out").agg(F.count(F.lit(1)).alias("_c"))
+    # One row per distinct value in the ranges: some ten thousandths of a large group.
+    upto = F.sum("_c").over(Window.partitionBy(*by).orderBy(F.asc_nulls_first("_v"), "_out").rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.withColumn("_end", upto)
+    aggs, missed = [F.first("_n").cast("bigint").alias("n")], F.lit(False)
+    for i, p in enumerate(probs):
+        at = F.lit(float(p)) * (F.col("_n") - 1)
+        ends = []
+        for k in (F.floor(at), F.ceil(at)):
+            here = (F.col("_end") - F.col("_c") <= k) & (k < F.col("_end"))
+            ends.append(F.max(F.when(here, F.col("_v"))))
+            missed = missed | (here & F.col("_out"))
+        part = F.first(at - F.floor(at))
+        # Equal ends are taken as they are, as infinite ones have no difference.
+        aggs.append(F.when(ends[0] == ends[1], ends[0]).otherwise(ends[0] + (ends[1] - ends[0]) * part).alias(f"_q{i}"))
+    return written(placed.groupBy(*by).agg(*aggs, F.bool_or(missed).alias("_missed")))
 
 
-def exact_quantiles_of(ordered: DataFrame, by, probs, names=None) -> DataFrame:
-    """Exact quantiles from :func:`ordered_values` output.
+def exact_quantiles(df: DataFrame, by, value: str, probs, names=None, accuracy: int = 10000) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group (NULL and NaN skipped).
 
     Quantile ``p`` of ``n`` sorted values is linear interpolation at zero-based
-    position ``p * (n - 1)``.  Output: ``by``, ``n`` and one column per prob.
+    position ``p * (n - 1)``.  Output: ``by``, ``n`` and one column per prob, written
+    to the shared folder.  ``accuracy`` is that of the sketches: it sets how narrow the
+    ranges are, never the result.
     """
-    by = list(by)
+    by, probs = list(by), [float(p) for p in probs]
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    pos = _positions(ordered, by)
-    wanted = []
-    for i, p in enumerate(probs):
-        exact = F.lit(float(p)) * (F.col("_n") - 1)
-        for side, k in (("lo", F.floor(exact)), ("hi", F.ceil(exact))):
-            wanted.append(F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), k.cast("bigint").alias("k")))
-    in_part = F.filter(
-        F.array(*wanted), lambda t: (t["k"] >= F.col("_start")) & (t["k"] < F.col("_start") + F.col("_c"))
-    )
-    targets = pos.select(*by, "_n", "_part", "_lo", "_start", F.explode(in_part).alias("t")).select(
-        *by,
-        "_n",
-        F.col("t.i").alias("_i"),
-        F.col("t.side").alias("_side"),
-        (F.shiftleft(F.col("_part"), _LOCAL_BITS) + F.col("_lo") + F.col("t.k") - F.col("_start")).alias("_rid"),
-    )
-    # ``targets`` holds at most 2 * len(probs) rows per group.  It is written first, so that
-    # its size decides the join before any value moves.
-    picked = ordered.select("_rid", "_v").join(written(targets), "_rid")
-    aggs = [F.first("_n").alias("n")]
-    for i, name in enumerate(names):
-        lo = F.max(F.when((F.col("_i") == i) & (F.col("_side") == "lo"), F.col("_v")))
-        hi = F.max(F.when((F.col("_i") == i) & (F.col("_side") == "hi"), F.col("_v")))
-        frac = F.lit(float(probs[i])) * (F.first("_n") - 1)
-        frac = frac - F.floor(frac)
-        aggs.append((lo + (hi - lo) * frac).alias(name))
-    return picked.groupBy(*by).agg(*aggs).withColumn("n", F.col("n").cast("bigint"))
-
-
-def exact_quantiles(df: DataFrame, by, value: str, probs, names=None) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group (NULL and NaN skipped)."""
-    return exact_quantiles_of(ordered_values(df, by, value), by, probs, names)
+    keys = by or ["_all"]
+    source = df if by else df.withColumn("_all", F.lit(0))
+    values = source.select(*keys, nan_to_null(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
+    margin = 2.0 / accuracy
+    found = _narrowed(values, keys, probs, margin, accuracy)
+    while margin < 1 and not found.where("_missed").isEmpty():
+        margin *= 10
+        found = _narrowed(values, keys, probs, margin, accuracy)
+    return found.select(*by, "n", *[F.col(f"_q{i}").alias(name) for i, name in enumerate(names)])
 
 
 def approx_quantiles(df: DataFrame, by, value: str, probs, names=None, accuracy: int = 10000) -> DataFrame:
@@ -144,14 +148,11 @@ def box_stats(df: DataFrame, by, value: str, exact: bool = True) -> DataFrame:
     if whole:
         # A single group: a constant key keeps every step an equi-join.
         df, by = df.withColumn("_all", F.lit(0)), ["_all"]
+    values = df.select(*by, nan_to_null(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
     if exact:
-        ordered = ordered_values(df, by, value)
-        values = ordered.select(*by, "_v")
-        quart = exact_quantiles_of(ordered, by, BOX_PROBS, ["q1", "median", "q3"])
+        quart = exact_quantiles(values, by, "_v", BOX_PROBS, ["q1", "median", "q3"])
     else:
-        values = df.select(*by, nan_to_null(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
-        quart = approx_quantiles(values, by, "_v", BOX_PROBS, ["q1", "median", "q3"])
-    quart = written(quart)
+        quart = written(approx_quantiles(values, by, "_v", BOX_PROBS, ["q1", "median", "q3"]))
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(*by, (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_hf"))
     f = fences.alias("f")
@@ -192,48 +193,30 @@ def correlation_matrix(df: DataFrame, cols=None) -> DataFrame:
 
     Each pair uses the rows where both values are present.  r is NULL when fewer
     than two rows remain or when either column is constant over them (so a
-    constant column is NULL even against itself).  One aggregation pass computes
-    every pair; the result has ``len(cols) ** 2`` rows.
+    constant column is NULL even against itself).  Every row is counted once for each
+    pair of columns, in one aggregation whose size doesn't grow with the columns; the
+    result has ``len(cols) ** 2`` rows.
     """
     cols = list(cols or numeric_columns(df))
     if len(cols) < 2:
         raise ValueError("a correlation matrix needs at least two numeric columns")
-    clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
-    aggs = []
-    for i, x in enumerate(cols):
-        for y in cols[i:]:
-            both = F.col(x).isNotNull() & F.col(y).isNotNull()
-            key = f"{i}_{cols.index(y)}"
-            aggs += [
-                F.count_if(both).alias(f"n_{key}"),
-                F.min(F.when(both, F.col(x))).alias(f"minx_{key}"),
-                F.max(F.when(both, F.col(x))).alias(f"maxx_{key}"),
-                F.min(F.when(both, F.col(y))).alias(f"miny_{key}"),
-                F.max(F.when(both, F.col(y))).alias(f"maxy_{key}"),
-            ]
-            if x != y:
-                aggs += [
-                    F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy_{key}"),
-                    F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx_{key}"),
-                    F.regr_syy(F.col(y), F.col(x)).alias(f"syy_{key}"),
-                ]
-    one = clean.agg(*aggs)
-    entries = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            a, b = min(i, j), max(i, j)
-            key = f"{a}_{b}"
-            n = F.col(f"n_{key}")
-            varies = (F.col(f"minx_{key}") < F.col(f"maxx_{key}")) & (F.col(f"miny_{key}") < F.col(f"maxy_{key}"))
-            if a == b:
-                r = F.when((n >= 2) & varies, F.lit(1.0))
-            else:
-                den = F.sqrt(F.col(f"sxx_{key}") * F.col(f"syy_{key}"))
-                r = F.when((n >= 2) & varies & (den > 0), F.col(f"sxy_{key}") / den)
-            entries.append(
-                F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), n.cast("bigint").alias("n"), r.cast("double").alias("r"))
-            )
-    return one.select(F.inline(F.array(*entries)))
+    values = df.select([nan_to_null(F.col(c).cast("double")) for c in cols])
+    # A row without values adds to no pair, but makes every pair appear for an empty table too.
+    values = values.union(df.sparkSession.range(1).select([F.lit(None).cast("double")] * len(cols))).toDF(*[f"v{i}" for i in range(len(cols))])
+    both = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"v{i}").alias("x"), F.col(f"v{j}").alias("y"))
+            for i in range(len(cols)) for j in range(i, len(cols))]
+    # Sums are taken of pairs without a missing value; others only keep their pair in the result.
+    x, y = (F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.col(c)) for c in "xy")
+    one = values.select(F.inline(F.array(*both))).groupBy("i", "j").agg(
+        F.count(x).alias("n"), F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1"),
+        F.regr_sxy(y, x).alias("sxy"), F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"))
+    spread = F.sqrt(F.col("sxx") * F.col("syy"))
+    varies = (F.col("n") >= 2) & (F.col("x0") < F.col("x1")) & (F.col("y0") < F.col("y1"))
+    r = F.when(varies, F.when(F.col("i") == F.col("j"), F.lit(1.0)).when(spread > 0, F.col("sxy") / spread))
+    name = lambda c: F.array(*map(F.lit, cols))[F.col(c)]
+    ways = F.when(F.col("i") == F.col("j"), F.array(F.struct(name("i"), name("j")))).otherwise(
+        F.array(F.struct(name("i"), name("j")), F.struct(name("j"), name("i"))))
+    return one.select("n", r.alias("r"), F.inline(ways).alias("col_x", "col_y")).select("col_x", "col_y", "n", "r")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finflow.functions.dates import iso_date
 from finflow.functions.numeric import present
+from finflow.session import published_dir
 from finflow.sources.tables import read_table, table_path
 
 
@@ -14,6 +17,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
+def publish(df: DataFrame, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    """Write ``df`` in place of the table's earlier version and return what was written."""
+    spark = df.sparkSession
+    target = posixpath.join(out_dir, name) if out_dir else published_dir(spark, data_dir, "tables", name)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def with_txn_on(commitments: DataFrame) -> DataFrame:
     """Adds ``txn_on``: the transaction date when its text is a readable ISO date, else NULL."""
     return commitments.withColumn("txn_on", iso_date("txn_date"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finflow.functions.numeric import nan_to_null, present, safe_ratio
@@ -161,6 +161,24 @@ def monthly_opened_value(spark: SparkSession, data_dir: str, start=None, end=Non
     return order_periods(totals.select("period_end", F.col("value_usd").cast("double").alias("value_usd")))
 
 
+def completion_curve_by_modality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per modality, the share of projects still unfinished at each age at which one finished (Kaplan-Meier).
+
+    Running projects count until the age they have at the latest update.  Projects
+    are first counted by age, so that a modality has no more rows than there are ages.
+    """
+    a = table(spark, data_dir, "activities")
+    today = a.agg(F.to_date(F.max("last_updated"))).scalar()
+    finished = F.col("status").isin(list(FINISHED_STATUSES)) & present("actual_years") & (F.col("actual_years") > 0)
+    running = F.when(F.col("status") == "Implementation", F.datediff(today, F.to_date("opened_at")) / 365.25)
+    ages = a.select("modality", F.when(finished, F.col("actual_years")).otherwise(running).alias("age_years"), finished.alias("finished"))
+    counts = ages.where("age_years >= 0").groupBy("modality", "age_years").agg(F.count(F.lit(1)).alias("n"), F.count_if("finished").alias("n_finished"))
+    by_age = Window.partitionBy("modality").orderBy("age_years")
+    at_risk = counts.withColumn("n_at_risk", F.sum("n").over(by_age.rowsBetween(0, Window.unboundedFollowing))).where("n_finished > 0")
+    left = F.product(1 - F.col("n_finished") / F.col("n_at_risk")).over(by_age.rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.select("modality", "age_years", "n_at_risk", "n_finished", left.alias("unfinished_share")).orderBy("modality", "age_years")
+
+
 # Reference SQL (DuckDB).
 _FINISHED = "status IN ('Closed', 'Finalisation')"
 _BOTH = "planned_years IS NOT NULL AND NOT isnan(planned_years) AND actual_years IS NOT NULL AND NOT isnan(actual_years)"
@@ -253,3 +271,14 @@ SELECT CAST(make_date(CAST((g.mi + 1) // 12 AS INT), CAST((g.mi + 1) % 12 + 1 AS
        coalesce(s.v, 0.0) AS value_usd
 FROM g LEFT JOIN s USING (mi)
 """
+
+COMPLETION_CURVE_BY_MODALITY_SQL = """
+WITH t AS (SELECT max(CAST(last_updated AS DATE)) AS today FROM activities),
+r AS (SELECT modality, actual_years AS age, 1 AS f FROM activities WHERE status IN ('Closed', 'Finalisation') AND actual_years > 0 AND NOT isnan(actual_years)
+  UNION ALL SELECT modality, date_diff('day', CAST(opened_at AS DATE), today) / 365.25, 0 FROM activities, t
+            WHERE status = 'Implementation' AND opened_at IS NOT NULL AND CAST(opened_at AS DATE) <= today),
+c AS (SELECT modality, age, count(*) AS n, sum(f) AS f FROM r GROUP BY 1, 2),
+k AS (SELECT *, sum(n) OVER (PARTITION BY modality ORDER BY age DESC) AS n_at_risk FROM c)
+SELECT modality, age AS age_years, CAST(n_at_risk AS BIGINT) AS n_at_risk, CAST(f AS BIGINT) AS n_finished,
+       product(1 - f / n_at_risk) OVER (PARTITION BY modality ORDER BY age) AS unfinished_share FROM k WHERE f > 0
+"""

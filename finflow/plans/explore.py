@@ -8,13 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finflow.functions.numeric import present
+from finflow.functions.numeric import nan_to_null, present
+from finflow.operators.composition import unpivot_totals
 from finflow.operators.explore import explore, page_rows as sorted_page
 from finflow.operators.explore import profile_columns as column_profile
 from finflow.operators.selection import distinct_values as sorted_distinct
-from finflow.operators.stats import approx_quantiles, box_stats, histogram
+from finflow.operators.stats import approx_quantiles, box_stats, exact_quantiles, histogram, running_totals
 from finflow.plans.common import dated_commitments, table
 from finflow.plans.execution import _box_sql
+from finflow.session import written
 from finflow.sources.tables import PORTFOLIO_TABLES
 
 
@@ -121,6 +123,30 @@ def approx_box_stats_by_modality(spark: SparkSession, data_dir: str) -> DataFram
     return box_stats(a, ["modality"], "planned_years", exact=False).orderBy("modality")
 
 
+PEER_MEASURES = ("planned_years", "actual_years", "delay_years", "value_usd")
+
+
+def compare_projects_with_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every project's measures beside the median of its modality, with the percentile it stands at, one row per measure.
+
+    Percentiles come from counts of equal values in one global order, so that a
+    modality with a third of all projects is spread over many tasks.
+    """
+    a = table(spark, data_dir, "activities").select("activity_id", "modality", *[nan_to_null(c).alias(c) for c in PEER_MEASURES])
+    long = unpivot_totals(a, ["activity_id", "modality"], "measure", "value")
+    group = ["measure", "modality"]
+    equal = long.where(F.col("value").isNotNull()).groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n_equal"))
+    placed = running_totals(equal, [*group, "value"], "n_equal")
+    peers = written(placed.groupBy(*group).agg(F.min("before").alias("start"), F.sum("n_equal").alias("n_peers")))
+    medians = exact_quantiles(long, group, "value", [0.5], ["peer_median"]).drop("n")
+    same = lambda right, *keys: [F.col(f"l.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
+    joined = long.alias("l").join(peers.alias("p"), same("p", *group), "left").join(medians.alias("m"), same("m", *group), "left").join(
+        placed.alias("e"), [*same("e", *group), F.col("l.value") == F.col("e.value")], "left")
+    below = F.col("e.before") - F.col("p.start") + F.col("e.n_equal") / 2
+    return joined.select("l.activity_id", "l.measure", "l.value", F.coalesce("p.n_peers", F.lit(0)).alias("n_peers"), "m.peer_median",
+                         (100.0 * below / F.col("p.n_peers")).alias("percentile"))
+
+
 # Reference SQL (DuckDB).
 EXPLORE_COMMITMENTS_SQL = """
 WITH r AS (SELECT *, CASE WHEN NOT isnan(value_usd) THEN value_usd END AS v FROM commitments WHERE upper(currency) = 'USD')
@@ -167,3 +193,14 @@ VALUE_BOX_BY_SECTOR_SQL = _box_sql(
     "SELECT sector, value_usd AS x FROM commitments WHERE sector IS NOT NULL AND value_usd IS NOT NULL AND NOT isnan(value_usd)",
     "sector",
 )
+
+COMPARE_PROJECTS_WITH_PEERS_SQL = """
+WITH a AS (SELECT activity_id, modality, unnest(['planned_years', 'actual_years', 'delay_years', 'value_usd']) AS measure,
+             unnest([planned_years, actual_years, delay_years, value_usd]) AS v FROM activities),
+l AS (SELECT activity_id, modality, measure, CASE WHEN NOT isnan(v) THEN v END AS value FROM a),
+m AS (SELECT modality, measure, count(value) AS n_peers, quantile_cont(value, 0.5) AS peer_median FROM l GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER w - 1 AS below, count(*) OVER (PARTITION BY modality, measure, value) AS equal
+      FROM l WHERE value IS NOT NULL WINDOW w AS (PARTITION BY modality, measure ORDER BY value))
+SELECT l.activity_id, l.measure, l.value, n_peers, peer_median, 100 * (below + equal / 2) / n_peers AS percentile
+FROM l JOIN m ON l.modality IS NOT DISTINCT FROM m.modality AND l.measure = m.measure LEFT JOIN r ON r.activity_id = l.activity_id AND r.measure = l.measure
+"""

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finflow.functions.dates import calendar_parts
-from finflow.functions.numeric import present
-from finflow.operators.composition import share_of_total
-from finflow.operators.periods import order_periods, period_totals
+from finflow.functions.dates import calendar_parts, quarter_end, quarter_index
+from finflow.functions.numeric import nan_to_null, present
+from finflow.operators.composition import share_of_total, stack_series
+from finflow.operators.ledger import unique_payments
+from finflow.operators.periods import order_periods, period_growth, period_totals
 from finflow.operators.selection import Selection
 from finflow.plans.common import SQL_PRESENT, SQL_TXN_ON, dated_commitments, table, with_txn_on
 from finflow.session import published_dir, written
@@ -99,6 +100,44 @@ def publish_flow_marts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written.select("grain", "period_end", "period", "value_usd", "value_usd_millions")
 
 
+def stack_flow_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly approved, committed and paid amounts with their yearly growth, stacked for one chart."""
+    flows = {
+        "Approved": table(spark, data_dir, "activities").select(F.to_date("opened_at").alias("day"), "value_usd"),
+        "Committed": with_txn_on(table(spark, data_dir, "commitments")).select(F.col("txn_on").alias("day"), "value_usd"),
+        "Paid": unique_payments(table(spark, data_dir, "disbursements")).select(F.to_date("paid_at").alias("day"), "value_usd"),
+    }
+    return order_periods(period_growth(stack_series(flows, "series"), "day", "value_usd", "quarter", by=["series"]), ["series"])
+
+
+def estimate_unreported_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many commitments each quarter will have once all late ones are in, judged by how late earlier ones came.
+
+    From one quarter of delay to the next, all quarters old enough to tell grow by a
+    common factor; a quarter's missing factors are multiplied.  Commitments dated
+    outside the span in which any were published are left out.
+    """
+    c = with_txn_on(table(spark, data_dir, "commitments"))
+    published = c.agg(F.min(F.to_date("published_at")).alias("first"), F.max(F.to_date("published_at")).alias("last"))
+    quarter = quarter_index("txn_on")
+    rows = c.join(F.broadcast(published), F.col("txn_on").between(F.col("first"), F.col("last")))
+    # One row per quarter, delay and last quarter: from here on, everything is bounded by the calendar.
+    counts = written(rows.groupBy(
+        quarter.alias("q"), F.greatest(quarter_index("published_at") - quarter, F.lit(0)).alias("delay"), quarter_index("last").alias("now"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(nan_to_null("value_usd")).alias("value_usd")))
+    # A quarter tells how reports grow from delay d to d + 1 if both have passed.
+    ages = F.sequence(F.greatest(F.col("delay") - 1, F.lit(0)), F.col("now") - F.col("q") - 1)
+    grown = counts.where(F.greatest(F.col("delay") - 1, F.lit(0)) <= F.col("now") - F.col("q") - 1).select("delay", "n", F.explode(ages).alias("d"))
+    growth = grown.groupBy("d").agg(F.sum("n").alias("after"), F.sum(F.when(F.col("delay") <= F.col("d"), F.col("n"))).alias("before")).select(
+        "d", F.coalesce(F.col("after") / F.col("before"), F.lit(1.0)).alias("g"))
+    quarters = counts.groupBy("q", "now").agg(F.sum("n").alias("n_reported"), F.coalesce(F.sum("value_usd"), F.lit(0.0)).alias("value_usd"))
+    factors = quarters.join(F.broadcast(growth), F.col("d") >= F.col("now") - F.col("q"), "left").groupBy("q", "n_reported", "value_usd").agg(
+        F.coalesce(F.product("g"), F.lit(1.0)).alias("factor"))
+    return factors.select(
+        quarter_end("q").alias("period_end"), "n_reported", "factor", (F.col("n_reported") * F.col("factor")).alias("n_expected"),
+        "value_usd", (F.col("value_usd") * F.col("factor")).alias("expected_usd")).orderBy("period_end")
+
+
 # Reference SQL (DuckDB) for the yearly, quarterly and anchored half-year totals.
 _KEPT = f"""kept AS (
   SELECT d, value_usd FROM (SELECT {SQL_TXN_ON} AS d, value_usd FROM commitments)
@@ -173,3 +212,30 @@ SELECT m.month, CAST((m.month + 2) // 3 AS INT) AS quarter, CASE WHEN m.month <=
        100 * coalesce(sum(value_usd), 0.0) / nullif((SELECT sum(value_usd) FROM r), 0) AS share_pct
 FROM m LEFT JOIN r ON m.month = r.month GROUP BY m.month
 """
+
+_QUARTER_END = "CAST(make_date(CAST((q + 1) // 4 AS INT), CAST(((q + 1) % 4) * 3 + 1 AS INT), 1) - INTERVAL 1 DAY AS DATE)"
+
+STACK_FLOW_SERIES_SQL = f"""
+WITH r AS (SELECT 'Approved' AS series, CAST(opened_at AS DATE) AS day, value_usd FROM activities
+  UNION ALL SELECT 'Committed', {SQL_TXN_ON}, value_usd FROM commitments
+  UNION ALL SELECT 'Paid', CAST(paid_at AS DATE), value_usd FROM (SELECT DISTINCT * FROM disbursements)),
+s AS (SELECT series, year(day) * 4 + quarter(day) - 1 AS q, coalesce(sum(CASE WHEN NOT isnan(value_usd) THEN value_usd END), 0.0) AS v
+      FROM r WHERE day IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT series, unnest(range(min(q), max(q) + 1)) AS q FROM s GROUP BY 1),
+f AS (SELECT series, q, coalesce(v, 0.0) AS v FROM g LEFT JOIN s USING (series, q))
+SELECT series, {_QUARTER_END} AS period_end, (q // 4) || 'T' || (q % 4 + 1) AS period, v AS value_usd,
+       100 * (v / nullif(lag(v, 4) OVER (PARTITION BY series ORDER BY q), 0) - 1) AS yoy_pct FROM f
+"""
+
+ESTIMATE_UNREPORTED_COMMITMENTS_SQL = f"""
+WITH c AS (SELECT *, {SQL_TXN_ON} AS day FROM commitments),
+p AS (SELECT min(CAST(published_at AS DATE)) AS lo, max(CAST(published_at AS DATE)) AS hi FROM commitments),
+r AS (SELECT year(day) * 4 + quarter(day) - 1 AS q, year(published_at) * 4 + quarter(published_at) - 1 AS p, year(hi) * 4 + quarter(hi) - 1 AS l, value_usd
+      FROM c, p WHERE day BETWEEN lo AND hi),
+g AS (SELECT d, CASE WHEN count_if(q <= l - d - 1 AND p - q <= d) = 0 THEN 1
+                     ELSE count_if(q <= l - d - 1 AND p - q <= d + 1) / count_if(q <= l - d - 1 AND p - q <= d) END AS g
+      FROM r, range((SELECT max(l) - min(q) FROM r)) t(d) GROUP BY d),
+s AS (SELECT q, l, count(*) AS n, coalesce(sum(CASE WHEN NOT isnan(value_usd) THEN value_usd END), 0.0) AS v FROM r GROUP BY 1, 2),
+f AS (SELECT *, coalesce((SELECT product(g) FROM g WHERE d >= l - q), 1.0) AS factor FROM s)
+SELECT {_QUARTER_END} AS period_end, n AS n_reported, factor, n * factor AS n_expected, v AS value_usd, v * factor AS expected_usd FROM f
+"""

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finflow.operators.geo import geo_centre, geo_clusters, geo_points, kmeans_locations
+from finflow.operators.geo import cluster_pyramid, geo_centre, geo_clusters, geo_points, kmeans_locations
 from finflow.operators.stats import correlation_matrix, numeric_columns
-from finflow.plans.common import table
+from finflow.plans.common import publish, table
 
 
 def project_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def map_clusters(spark: SparkSession, data_dir: str, zoom: int = 5, cell_px: int
     return geo_clusters(table(spark, data_dir, "activities"), zoom=zoom, cell_px=cell_px).orderBy("cell_x", "cell_y")
 
 
+def publish_map_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the marker clusters of all zoom levels, so that zooming never goes back to the projects."""
+    return publish(cluster_pyramid(table(spark, data_dir, "activities")), data_dir, out_dir, "map_pyramid")
+
+
 def kmeans_project_locations(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
     """Group valid project locations into k geographic clusters."""
     return kmeans_locations(table(spark, data_dir, "activities"), k=k, seed=seed)
@@ -56,6 +61,15 @@ SELECT CAST(floor((lon + 180) / 360 * 102.4) AS BIGINT) AS cell_x,
 FROM p GROUP BY 1, 2
 """
 
+PUBLISH_MAP_PYRAMID_SQL = """
+WITH p AS (SELECT lat, lon, sector, greatest(-85.0511, least(85.0511, lat)) AS cl FROM activities
+           WHERE lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)),
+z AS (SELECT CAST(range AS INT) AS zoom, 256 * pow(2, range) / 80 AS w FROM range(19))
+SELECT zoom, CAST(floor((lon + 180) / 360 * w) AS BIGINT) AS cell_x, CAST(floor((1 - asinh(tan(radians(cl))) / pi()) / 2 * w) AS BIGINT) AS cell_y,
+       count(*) AS n, avg(lat) AS centre_lat, avg(lon) AS centre_lon, CASE WHEN count(*) = 1 THEN coalesce(min(sector), 'N/A') END AS popup
+FROM p, z GROUP BY 1, 2, 3
+"""
+
 _NUMERIC = ["activity_id", "planned_years", "actual_years", "delay_years", "value_usd", "lat", "lon"]
 
 

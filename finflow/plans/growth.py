@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finflow.functions.numeric import present
 from finflow.operators.periods import YEAR_LAG, order_periods, period_totals, with_growth
-from finflow.operators.selection import Selection, tag_scopes, year_range_predicate
+from finflow.operators.selection import Selection, tag_scopes, where_all, year_range_predicate, year_text_predicates
 from finflow.plans.common import SQL_PRESENT, SQL_TXN_ON, dated_commitments, table
 
 
@@ -27,7 +27,7 @@ def scope_growth(
     """
     rows = dated_commitments(commitments, need_value=False)
     if years is not None:
-        rows = rows.where(year_range_predicate("txn_on", years[0], years[1]))
+        rows = where_all(rows, [year_range_predicate("txn_on", *years), *year_text_predicates("txn_date", *years)])
     tagged = tag_scopes(rows.select("txn_on", "region", "country", "value_usd"), region, countries)
     totals = period_totals(tagged, "txn_on", "value_usd", grain, by=["scope"])
     grown = with_growth(totals, by=["scope"], lag=YEAR_LAG[grain])

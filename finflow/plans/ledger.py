@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finflow.functions.numeric import nan_to_null, safe_ratio
-from finflow.operators.ledger import activity_balances, committed_by_activity, orphans, unique_payments
+from finflow.operators.ledger import activity_balances, committed_by_activity, disbursed_by_activity, orphans, unique_payments
 from finflow.operators.periods import order_periods, period_totals
 from finflow.plans.common import SQL_TXN_ON, dated_commitments, table
 from finflow.session import written
@@ -105,6 +105,29 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.unionByName(d).orderBy("source", "activity_id")
 
 
+def age_open_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recipient country and commitment year: what was committed and what of it is still to be paid out.
+
+    A project's payments and cancellations settle its oldest commitments first.  Only
+    sums per project and year matter for that, so a project has a few dozen rows at most.
+    """
+    c = dated_commitments(table(spark, data_dir, "commitments"))
+    value = F.col("value_usd")
+    years = c.groupBy("activity_id", F.year("txn_on").alias("year")).agg(
+        F.sum(F.greatest(value, F.lit(0.0))).alias("committed_usd"), F.sum(F.least(value, F.lit(0.0))).alias("cancelled_usd"),
+        F.count_if(value > 0).alias("n_positive"))
+    paid = disbursed_by_activity(table(spark, data_dir, "disbursements"))
+    projects = table(spark, data_dir, "activities").select("activity_id", "country")
+    rows = years.join(projects, "activity_id").join(paid, "activity_id", "left")
+    project = Window.partitionBy("activity_id")
+    settled = F.greatest(F.coalesce("disbursed_usd", F.lit(0.0)) - F.sum("cancelled_usd").over(project), F.lit(0.0))
+    upto = F.sum("committed_usd").over(project.orderBy("year").rowsBetween(Window.unboundedPreceding, 0))
+    still_open = F.greatest(F.least(F.col("committed_usd"), upto - settled), F.lit(0.0))
+    return rows.select("country", "year", "committed_usd", "n_positive", still_open.alias("open_usd")).where("n_positive > 0").groupBy("country", "year").agg(
+        F.sum("committed_usd").alias("committed_usd"), F.sum("open_usd").alias("open_usd"), F.count_if(F.col("open_usd") >= 1).alias("n_open_projects"),
+    ).orderBy("country", "year")
+
+
 # Reference SQL (DuckDB).
 _C_AGG = "SELECT activity_id, coalesce(sum(CASE WHEN NOT isnan(value_usd) THEN value_usd END), 0.0) AS c FROM commitments GROUP BY 1"
 _D_AGG = """SELECT activity_id, coalesce(sum(value_usd), 0.0) AS d, count(*) AS np
@@ -168,3 +191,14 @@ y AS (SELECT CAST(year(opened_at) AS INT) AS year, count(*) AS n_projects, coale
       FROM activities a LEFT JOIN c USING (activity_id) LEFT JOIN p USING (activity_id) WHERE opened_at IS NOT NULL GROUP BY 1)
 SELECT *, CASE WHEN committed_usd > 0 THEN disbursed_usd / committed_usd END AS disbursed_ratio FROM y
 """
+
+AGE_OPEN_COMMITMENTS_SQL = f"""
+WITH c AS (SELECT activity_id, {SQL_TXN_ON} AS d, value_usd AS v FROM commitments WHERE value_usd IS NOT NULL AND NOT isnan(value_usd)),
+p AS (SELECT activity_id, sum(value_usd) AS paid FROM (SELECT DISTINCT * FROM disbursements) WHERE NOT isnan(value_usd) GROUP BY 1),
+n AS (SELECT activity_id, sum(v) AS cancelled FROM c WHERE d IS NOT NULL AND v < 0 GROUP BY 1),
+r AS (SELECT a.country, activity_id, year(d) AS year, v, greatest(0, coalesce(paid, 0) - coalesce(cancelled, 0)) AS settled,
+        sum(v) OVER (PARTITION BY activity_id ORDER BY d, v ROWS UNBOUNDED PRECEDING) AS upto
+      FROM c JOIN activities a USING (activity_id) LEFT JOIN p USING (activity_id) LEFT JOIN n USING (activity_id) WHERE d IS NOT NULL AND v > 0),
+o AS (SELECT country, activity_id, year, sum(v) AS v, sum(greatest(0, least(v, upto - settled))) AS o FROM r GROUP BY 1, 2, 3)
+SELECT country, CAST(year AS INT) AS year, sum(v) AS committed_usd, sum(o) AS open_usd, count_if(o >= 1) AS n_open_projects FROM o GROUP BY 1, 2
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,21 +9,14 @@ from finflow.functions.numeric import is_floating, nan_to_null
 from finflow.operators.ledger import committed_by_activity, unique_payments
 from finflow.operators.quality import left_join_spread, trim_space
 from finflow.operators.stats import exact_quantiles
-from finflow.plans.common import SQL_TXN_ON, dated_commitments, table, with_txn_on
-from finflow.session import published_dir, written
+from finflow.plans.common import SQL_TXN_ON, dated_commitments, publish, table, with_txn_on
+from finflow.session import written
+
 
 def _amount(name: str) -> Column:
     return F.coalesce(F.sum(nan_to_null("value_usd")), F.lit(0.0)).alias(name)
 
 
-def _publish(df: DataFrame, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    """Write ``df`` in place of the table's earlier version and return what was written."""
-    spark = df.sparkSession
-    target = posixpath.join(out_dir, name) if out_dir else published_dir(spark, data_dir, "tables", name)
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
 def conform_commitments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write commitments with readable dates, one spelling per country and labels filled from the project.
 
@@ -57,7 +48,48 @@ def conform_commitments(spark: SparkSession, data_dir: str, out_dir: str | None
         "currency": F.upper("currency"),
     }
     columns = [F.col("txn_on") if x == "txn_date" else repaired.get(x, F.col(x)).alias(x) for x in stored]
-    return _publish(c.select(columns), data_dir, out_dir, "commitments_conformed")
+    return publish(c.select(columns), data_dir, out_dir, "commitments_conformed")
+
+
+#: How far from its country's centre a project can lie, in degrees.
+COUNTRY_RADIUS = 20.0
+
+
+def conform_activities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write projects with one spelling per country, its region, a delay that matches the durations and plausible coordinates.
+
+    A country is looked up by its name (whatever its case and surrounding white space),
+    then by its code.  Coordinates too far from its centre are exchanged if that puts them
+    right, and replaced by the centre otherwise; ``location`` says which.  Projects of
+    unknown countries keep what they have.
+    """
+    countries = table(spark, data_dir, "countries")
+    entry = F.min_by(F.struct(*countries.columns), "country_code")
+    by_name = countries.groupBy(F.lower(trim_space("country_name")).alias("_name")).agg(entry.alias("_by_name"))
+    by_code = countries.groupBy(F.col("country_code").alias("_code")).agg(entry.alias("_by_code"))
+    a = table(spark, data_dir, "activities")
+    stored = a.columns
+    a = a.withColumn("_name", F.lower(trim_space("country"))).join(by_name, "_name", "left")
+    a = a.join(by_code, a["country_code"] == by_code["_code"], "left").withColumn("_entry", F.coalesce("_by_name", "_by_code"))
+    found = F.col("_entry")
+
+    def fits(lat: str, lon: str) -> Column:
+        away = F.pow(F.col(lat) - found["centroid_lat"], 2) + F.pow(F.col(lon) - found["centroid_lon"], 2)
+        return F.coalesce(nan_to_null(away) <= COUNTRY_RADIUS**2, F.lit(False))
+
+    a = a.withColumn("location", F.when(found.isNull() | fits("lat", "lon"), "stored").when(fits("lon", "lat"), "swapped").otherwise("country"))
+    place = lambda same, other, centre: F.when(F.col("location") == "stored", F.col(same)).when(
+        F.col("location") == "swapped", F.col(other)).otherwise(found[centre])
+    repaired = {
+        "region": F.coalesce(found["region"], "region"),
+        "country": F.coalesce(found["country_name"], "country"),
+        "country_code": F.coalesce(found["country_code"], "country_code"),
+        "delay_years": F.coalesce(nan_to_null(F.col("actual_years") - F.col("planned_years")), "delay_years"),
+        "lat": place("lat", "lon", "centroid_lat"),
+        "lon": place("lon", "lat", "centroid_lon"),
+    }
+    columns = [repaired.get(x, F.col(x)).alias(x) for x in stored]
+    return publish(a.select(*columns, "location"), data_dir, out_dir, "activities_conformed")
 
 
 def publish_project_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,7 +104,7 @@ def publish_project_balances(spark: SparkSession, data_dir: str, out_dir: str |
     # A project has at most one row per calendar month here.
     so_far = Window.partitionBy("activity_id").orderBy("period_end").rowsBetween(Window.unboundedPreceding, 0)
     balance = F.sum("committed_usd").over(so_far) - F.sum("disbursed_usd").over(so_far)
-    return _publish(months.withColumn("balance_usd", balance), data_dir, out_dir, "project_balances")
+    return publish(months.withColumn("balance_usd", balance), data_dir, out_dir, "project_balances")
 
 
 def publish_country_fact_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,7 +127,7 @@ def publish_country_fact_sheets(spark: SparkSession, data_dir: str, out_dir: str
         F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("n_rows"))), F.lit(0)).alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("value_usd"))), F.lit(0.0)).alias("value_usd")) for m in measures]
     sheets = series.groupBy("country", "year").agg(F.array(*sums).alias("m")).select("country", "year", F.inline("m"))
-    return _publish(sheets, data_dir, out_dir, "country_fact_sheets")
+    return publish(sheets, data_dir, out_dir, "country_fact_sheets")
 
 
 def suspect_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +211,20 @@ LEFT JOIN countries n ON lower(trim(n.country_name)) = lower(trim(c.country))
 LEFT JOIN countries k ON k.country_code = c.country_code LEFT JOIN countries p ON p.country_name = a.country
 """
 
+CONFORM_ACTIVITIES_SQL = """
+WITH e AS (SELECT a.*, coalesce(n, k) AS e FROM activities a
+  LEFT JOIN (SELECT lower(trim(country_name)) AS name, arg_min(countries, country_code) AS n FROM countries GROUP BY 1) ON name = lower(trim(a.country))
+  LEFT JOIN (SELECT country_code AS code, arg_min(countries, country_code) AS k FROM countries GROUP BY 1) ON code = a.country_code),
+d AS (SELECT *, pow(lat - e.centroid_lat, 2) + pow(lon - e.centroid_lon, 2) AS d1, pow(lon - e.centroid_lat, 2) + pow(lat - e.centroid_lon, 2) AS d2 FROM e),
+l AS (SELECT *, CASE WHEN e IS NULL OR d1 <= 400 THEN 'stored' WHEN d2 <= 400 THEN 'swapped' ELSE 'country' END AS location FROM d)
+SELECT activity_id, iati_identifier, title, coalesce(e.region, region) AS region, coalesce(e.country_name, country) AS country,
+  coalesce(e.country_code, country_code) AS country_code, sector, modality, status, planned_years, actual_years,
+  CASE WHEN isnan(actual_years - planned_years) IS NOT FALSE THEN delay_years ELSE actual_years - planned_years END AS delay_years, opened_at, value_usd,
+  CASE location WHEN 'stored' THEN lat WHEN 'swapped' THEN lon ELSE e.centroid_lat END AS lat,
+  CASE location WHEN 'stored' THEN lon WHEN 'swapped' THEN lat ELSE e.centroid_lon END AS lon, last_updated, location
+FROM l
+"""
+
 PUBLISH_PROJECT_BALANCES_SQL = f"""
 WITH m AS (SELECT activity_id, last_day(txn_on) AS period_end, {_AMOUNT} AS c, 0.0 AS d FROM {_DATED} WHERE txn_on IS NOT NULL GROUP BY 1, 2
   UNION ALL SELECT activity_id, last_day(paid_at), 0.0, {_AMOUNT} FROM {_PAYMENTS} WHERE paid_at IS NOT NULL GROUP BY 1, 2),

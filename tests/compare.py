@@ -54,6 +54,7 @@ def assert_same(spark_df, data_dir: str, sql: str, rel_tol: float = 1e-9):
     for a, b in zip(g, w):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6), (a, b)
+                # Rounding to six places can part equal values by one unit.
+                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1.5e-6), (a, b)
             else:
                 assert x == y, (a, b)

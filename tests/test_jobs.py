@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from finflow.functions.dates import iso_date
 from finflow.operators.geo import settle_clusters
-from finflow.plans import delay_models, growth, portfolio, quality
+from finflow.plans import delay_models, flows, forecasts, growth, portfolio, quality, sectors, summaries
 from finflow.plans.common import table
 from finflow.session import published_dir
 from finflow.sources.tables import SCHEMAS
@@ -99,3 +99,61 @@ def test_conformed_commitments_find_their_country_by_name_code_and_project(spark
     assert sorted((r.country, r.country_code, r.region, r.modality, r.txn_on, r.currency) for r in got if r.activity_id == 1) == [
         ("Brazil", "BR", "South", "Loan", None, "USD"), ("Perú", "PE", "Andes", "Loan", None, "USD"), ("Perú", "PE", "Andes", "Loan", None, "USD")]
     assert [(r.country, r.country_code, r.region, r.modality) for r in got if r.activity_id == 2] == [("Atlantis", "XX", "North", None)]
+
+
+def test_forecasts_beat_repeating_last_year_and_use_no_later_payment(spark, sf001, out_dir):
+    rows = forecasts.forecast_disbursements_by_country(spark, sf001, out_dir).toPandas()
+    errors = spark.read.parquet(os.path.join(out_dir, "disbursement_forecast_errors")).first()
+    assert np.isclose(errors.error_usd, (rows.forecast_usd - rows.actual_usd).abs().sum()) and errors.error_usd < 0.95 * errors.repeated_error_usd
+    assert 0.6 < rows.forecast_usd.sum() / rows.actual_usd.sum() < 1.4
+    ahead = spark.read.parquet(os.path.join(out_dir, "disbursement_forecast")).toPandas()
+    assert len(ahead.period_end.unique()) == 12 and np.isfinite(ahead.forecast_usd).all()
+    monthly = forecasts.monthly_payments(table(spark, sf001, "activities"), table(spark, sf001, "disbursements"))
+    early = {tuple(r) for r in forecasts.seasonal_forecast(monthly.where(F.col("month") < 12 * 2023), 12 * 2023).collect()}
+    assert {r[:2] for r in early} == {(c, 12 * 2023 + m) for c in rows.country.unique() for m in range(12)}
+    assert np.isclose(sum(r[2] for r in early), rows.forecast_usd.sum())
+
+
+def test_forecast_levels_ignore_one_huge_payment(spark):
+    """Made-up payments: one a month since 2019, one of them a thousand times too large; and a country that has just begun."""
+    rows = [("A", 12 * 2019 + m, 1e9 if m == 40 else 1e6) for m in range(48)] + [("B", 12 * 2023 - 1, 5.0)]
+    got = {(r.country, r.month): r.forecast_usd for r in forecasts.seasonal_forecast(spark.createDataFrame(rows, "country string, month int, paid_usd double"), 12 * 2023).collect()}
+    assert len(got) == 24 and all(0.4e6 < v < 2e6 for (c, _), v in got.items() if c == "A")
+    assert all(2 < v < 10 for (c, _), v in got.items() if c == "B")
+
+
+def test_summaries_answer_within_their_error(spark, sf001, out_dir):
+    got = summaries.explore_from_summaries(spark, sf001, out_dir).collect()
+    rows = table(spark, sf001, "commitments").select(iso_date("txn_date").alias("day"), "country", "modality", "value_usd").toPandas()
+    rows = rows.dropna(subset=["day", "value_usd"])
+    rows["year"] = [d.year for d in rows.day]
+    groups = {(y, None if m is None or m != m else m): g.value_usd.sort_values().values for (y, m), g in rows.groupby(["year", "modality"], dropna=False)}
+    assert {(r.year, r.modality) for r in got} == set(groups)
+    stored = spark.read.parquet(os.path.join(out_dir, "commitment_summaries"))
+    peru = summaries.typical_amounts(stored, ["country"], [F.col("country") == "Peru", F.col("period_end") >= "2010-01-01"]).first()
+    chosen = rows[(rows.country == "Peru") & (rows.year >= 2010)].value_usd.sort_values().values
+    for row, values in [(r, groups[r.year, r.modality]) for r in got] + [(peru, chosen)]:
+        assert row.n == len(values) and np.isclose(row.value_usd, values.sum()) and (row.min_usd, row.max_usd) == (values[0], values[-1])
+        for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            first, last = np.searchsorted(values, q, "left") + 1, np.searchsorted(values, q, "right")
+            assert first <= last and max(first - p * len(values), p * len(values) - last, 0) <= 0.01 * len(values) + 1
+
+
+def test_late_reports_are_expected_at_the_pace_of_earlier_quarters(spark, tmp_path):
+    """Made-up commitments: half of each quarter's are published at once, half one quarter later; the last quarter's second half is still to come."""
+    day = lambda q, late: dt.datetime(2020 + (q + late) // 4, 3 * ((q + late) % 4) + 2, 1)
+    rows = [(1, None, f"{day(q, 0):%Y-%m-%d}", None, None, None, None, None, 10.0, "USD", day(q, late)) for q in range(6) for late in (0, 1) for _ in range(4) if q + late < 6]
+    spark.createDataFrame(rows, SCHEMAS["commitments"]).write.parquet(str(tmp_path / "commitments.parquet"))
+    got = flows.estimate_unreported_commitments(spark, str(tmp_path)).collect()
+    assert [(r.n_reported, r.n_expected) for r in got] == [(8, 8.0)] * 5 + [(4, 8.0)] and got[-1].expected_usd == 80.0
+
+
+def test_shares_of_a_quarter_that_sums_to_zero(spark, tmp_path):
+    """Made-up payments that cancel out within a quarter."""
+    project = lambda i, sector: tuple({"activity_id": i, "country": "Peru", "sector": sector}.get(f.name) for f in SCHEMAS["activities"])
+    spark.createDataFrame([project(1, "Energy"), project(2, "Water"), project(3, "Health")], SCHEMAS["activities"]).write.parquet(str(tmp_path / "activities.parquet"))
+    paid = [(1, 1, 0.1), (2, 1, 0.2), (3, 2, -0.3), (4, 3, None)]
+    spark.createDataFrame([(i, a, dt.datetime(2020, 1, 5), None, v and v * 100, "USD", dt.datetime(2020, 2, 1)) for i, a, v in paid],
+                          SCHEMAS["disbursements"]).write.parquet(str(tmp_path / "disbursements.parquet"))
+    got = {r.sector: r.share_pct for r in sectors.paid_sector_mix_by_country(spark, str(tmp_path)).collect()}
+    assert got["Energy"] == float("inf") and got["Water"] == float("-inf") and np.isnan(got["Health"])

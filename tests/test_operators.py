@@ -2,16 +2,21 @@
 
 import datetime as dt
 import math
+import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from finflow.functions.dates import calendar_parts, coerce_time, iso_date, strict_iso_date
 from finflow.operators.composition import category_mix, top_categories
+from finflow.operators.explore import key_ranges, page_rows
 from finflow.operators.geo import geo_centre, geo_clusters, geo_points
 from finflow.operators.periods import period_growth, period_totals
 from finflow.operators.selection import Selection, filter_in, filter_years, highlight, tag_scopes
 from finflow.operators.stats import box_stats, correlation_matrix, exact_quantiles, histogram
+from finflow.plans.common import table
+from finflow.plans.flows import commitment_flows
 
 NAN = float("nan")
 
@@ -111,7 +116,7 @@ def test_box_stats_example(spark):
 
 
 def test_exact_quantiles_spread_one_hot_group_over_partitions(spark):
-    # One group holds most rows, spread over many partitions after the sort.
+    # One group holds most rows.
     rows = [("hot", float(i)) for i in range(5000)] + [("cold", 1.0), ("cold", 3.0), (None, 2.0), ("cold", NAN)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(16)
     q = {r.g: r for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9]).collect()}
@@ -201,3 +206,47 @@ def test_global_positions_number_rows_across_partitions(spark):
     df = spark.range(0, 3000).select((F.col("id") * 7 % 3000).alias("v")).repartition(9)
     got = global_positions(df, ["v"]).orderBy("position").collect()
     assert [r.position for r in got] == list(range(1, 3001)) and [r.v for r in got] == list(range(3000))
+
+
+@pytest.mark.parametrize("accuracy", [20, 200, 10000])
+def test_quantiles_are_exact_however_coarse_the_sketches(spark, accuracy):
+    pick = np.random.default_rng(3)
+    values = {"skew": 10 ** pick.normal(5, 3, 6000), "ties": pick.integers(0, 3, 6000) * 1.5, "one": np.full(3000, 7.0), "few": pick.normal(0, 1, 5),
+              "ends": np.r_[np.full(900, -np.inf), np.full(1200, np.inf)]}
+    rows = [(g, float(v)) for g, some in values.items() for v in some]
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = exact_quantiles(spark.createDataFrame(rows, "g string, v double").repartition(12), ["g"], "v", probs, accuracy=accuracy).collect()
+    assert len(got) == len(values)
+    for row in got:
+        if row.g == "ends":
+            assert (row.q0, row.q2, row.q4) == (-math.inf, math.inf, math.inf)
+        else:
+            assert row[2:] == pytest.approx(tuple(np.quantile(values[row.g], probs)), rel=1e-12)
+    whole = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), [], "v", [0.3], accuracy=accuracy).first()
+    assert whole.n == len(rows) and whole.q0 == pytest.approx(np.quantile([v for _, v in rows], 0.3))
+
+
+def test_far_pages_read_only_their_key_range(spark):
+    """Keys with large gaps, a dense stretch and negative ones."""
+    keys = sorted([-2**60, -5, 0, *range(10**12, 10**12 + 30_000), *(2**61 + 997 * i * i for i in range(500))])
+    df = spark.createDataFrame([(k, str(k)) for k in keys], "k bigint, label string").repartition(5)
+    ranges = key_ranges(df, "k")
+    assert sum(n for _, _, n in ranges) == len(keys)
+    for offset in (0, 2, 15_000, 29_990, 30_400, len(keys) - 3, len(keys), len(keys) + 10):
+        want = [(offset + i + 1, k, str(k)) for i, k in enumerate(keys[offset:offset + 20])]
+        assert [tuple(r) for r in page_rows(df, "k", offset, 20).orderBy("row_number").collect()] == want
+        assert [tuple(r) for r in page_rows(df, "k", offset, 20, ranges).orderBy("row_number").collect()] == want
+    by_text = page_rows(df, "label", 3, 2).orderBy("row_number").collect()
+    assert [r.label for r in by_text] == sorted(map(str, keys))[3:5]
+    assert page_rows(df.where("false"), "k", 0, 5).count() == 0
+
+
+def test_year_filters_reach_the_scan(spark, sf001):
+    flows = commitment_flows(table(spark, sf001, "commitments"), "year", Selection(years=(2010, 2020)))
+    plan = flows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(txn_date,2010\), LessThan\(txn_date", plan)
+
+
+def test_correlations_of_an_empty_table_are_missing(spark):
+    got = correlation_matrix(spark.createDataFrame([], "x double, y double")).collect()
+    assert len(got) == 4 and all((r.n, r.r) == (0, None) for r in got)

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from finflow.plans import dashboard, execution, explore, flows, geography, growth, ledger, portfolio, quality, sectors, totals_page
+from finflow.plans import dashboard, execution, explore, flows, geography, growth, ledger, portfolio, quality, sectors, summaries, totals_page
 
 CASES = [
     (flows, "flows_by_year"),
@@ -60,6 +60,12 @@ CASES = [
     (portfolio, "stalled_projects"),
     (portfolio, "disbursement_curve_by_vintage"),
     (portfolio, "field_completeness_by_country"),
+    (flows, "stack_flow_series"),
+    (flows, "estimate_unreported_commitments"),
+    (ledger, "age_open_commitments"),
+    (execution, "completion_curve_by_modality"),
+    (sectors, "paid_sector_mix_by_country"),
+    (explore, "compare_projects_with_peers"),
     (quality, "parse_commitment_dates"),
     (quality, "distinct_commitments"),
     (quality, "country_label_audit"),
@@ -81,6 +87,9 @@ def test_matches_reference_sql(spark, sf001, module, name):
         (quality, "validate_activities"),
         (quality, "dedupe_disbursements"),
         (portfolio, "conform_commitments"),
+        (portfolio, "conform_activities"),
+        (summaries, "publish_commitment_cube"),
+        (geography, "publish_map_pyramid"),
         (portfolio, "publish_project_balances"),
         (portfolio, "publish_country_fact_sheets"),
     ],

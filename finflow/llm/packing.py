@@ -173,7 +173,11 @@ def pack(pieces: DataFrame, capacity: int = 1024, rows_per_group: int = 200_000)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where every piece of every document goes in sequences of 1024 tokens, with a checksum of its ids."""
+    """Where every piece of every document goes in sequences of 1024 tokens, with a checksum of its ids.
+
+    Null texts are empty and take one place.  Rows without a ``doc_id``, or that repeat
+    one, each get places of their own.
+    """
     pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return pack(checkpointed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
 

@@ -107,10 +107,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **promise: float) -> DataF
     their words in repeated runs, fail beforehand.  A language without enough
     labels rejects nothing more.  Documents without a language form a stratum.
     Repeated rows are judged alike; labels without a known quality are ignored,
-    and an id that is labelled both ways counts as good.
+    and an id that is labelled both ways counts as good.  ``digest`` is a hash of
+    text and language, which tells apart rows that share an id.
     """
     measured = text_measures(docs.select("doc_id", "text", F.col("lang").alias("stratum")))
-    measured = checkpointed(measured.select("row.doc_id", F.coalesce("row.stratum", F.lit("")).alias("stratum"), "measures.*"))
+    measured = checkpointed(measured.select(
+        "row.doc_id", F.xxhash64("row.text", "row.stratum").alias("digest"), F.coalesce("row.stratum", F.lit("")).alias("stratum"), "measures.*"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     shares = measured.withColumn("base_failed", failed).withColumns({rule: F.expr(share) for rule, share in RULES.items()})
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"))
@@ -119,7 +121,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **promise: float) -> DataF
     broken = F.array_compact(F.array(*(F.when(F.col(r) > F.col("limits")[r], F.lit(r)) for r in RULES)))
     return shares.join(limits, "stratum", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.size(broken) == 0)).alias("kept"), broken.alias("broken_rules"))
+        (~F.col("base_failed") & (F.size(broken) == 0)).alias("kept"), broken.alias("broken_rules"), "digest")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +130,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass the quality rules."""
-    rejected = judge_quality(docs, read(spark, data_dir, "labels")).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The documents that pass the quality rules.
+
+    Rows are matched with their verdict by id, text and language, on which it depends:
+    rows without a ``doc_id``, or that repeat one, stay or go by themselves.
+    """
+    rejected = judge_quality(docs, read(spark, data_dir, "labels")).where("not kept").select("doc_id", "digest").distinct().alias("r")
+    same = [F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")), F.xxhash64("d.text", "d.lang") == F.col("r.digest")]
+    return docs.alias("d").join(rejected, same, "left_anti")

@@ -202,6 +202,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without the passages that an earlier one has."""
+    """The documents without the passages that an earlier one has.
+
+    All rows stay, at least with an empty text.  Rows without a ``doc_id`` count as last,
+    and rows that repeat one are ordered by text.
+    """
     kept = remove_repeats(docs).select("row.*", F.col("kept_text").alias("text"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

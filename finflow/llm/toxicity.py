@@ -51,8 +51,10 @@ class Tagger:
     slope: float = 1.0
     shift: float = 0.0
 
-    def marginals(self, scores: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Chance that each token is toxic, and of toxic after toxic for its link to the token before.
+    def marginals(self, scores: np.ndarray, sizes: np.ndarray, linked: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+        """Chance that each token is toxic and, if ``linked``, for each token the chances of [state before, its own state].
+
+        A chain's first token has no state before it; its row is meaningless.
 
         All chains advance together, the longest first, so that a step costs the
         same for one chain as for thousands.
@@ -78,7 +80,12 @@ class Tagger:
             x = odds[:n] * np.exp(scores[at])
             odds[:n] = (tc + tt * x) / (cc + ct * x)
         toxic = ahead * behind
-        return toxic / (1 + toxic), ahead
+        if not linked:
+            return toxic / (1 + toxic), None
+        # What came before is in one, what follows in the other; the link and the token join them.
+        before, after = np.r_[1.0, ahead][:len(ahead)], np.exp(scores) * behind
+        pairs = np.stack([np.full(len(scores), cc), ct * after, before * tc, before * tt * after], axis=1)
+        return toxic / (1 + toxic), (pairs / pairs.sum(axis=1, keepdims=True)).reshape(-1, 2, 2)
 
     def amount(self, marginals: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Minus log of the chance that no token of a document is toxic.
@@ -90,6 +97,14 @@ class Tagger:
         ends = np.cumsum(sizes)
         return sums[ends] - sums[ends - sizes]
 
+    def judge(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's score, the chance that each token is toxic, and how many tokens each text has."""
+        words = _Words()
+        codes, sizes = _codes(texts, words)
+        scores = (self.bias + self.weights[words.features()].sum(axis=1))[codes] if len(codes) else np.empty(0)
+        chance, _ = self.marginals(scores, sizes)
+        return self.score(self.amount(chance, sizes)), chance, sizes
+
     def score(self, amount: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * np.log(np.maximum(amount, 0) + 1e-4) + self.shift)))
 
@@ -133,21 +148,24 @@ def fit_tagger(texts: list[str], toxic: list[bool], weight: list[float], rounds:
     cut = np.array([min(64, s - at) for s in sizes.tolist() for at in range(0, s, 64)], dtype=np.int64)
     first = np.zeros(len(codes), dtype=bool)
     first[np.cumsum(cut) - cut] = True
-    follows = ~first[1:]
+    links = np.flatnonzero(~first)
+    labels = target.astype(np.int64)
+    linked = np.bincount(2 * labels[links - 1] + labels[links], minlength=4).reshape(2, 2)
     memory = np.full(_SLOTS, 1e-6)
     rate, count = 0.5, max(1, target.sum())
     for _ in range(rounds):
         scores = tagger.bias + tagger.weights[features].sum(axis=1)[codes]
-        chance, ahead = tagger.marginals(scores, cut)
+        chance, pairs = tagger.marginals(scores, cut, linked=True)
         error = target - chance
         by_word = np.bincount(codes, error, len(words.plain))
         slope = np.bincount(features.ravel(), np.repeat(by_word, 6), _SLOTS) - 0.1 * tagger.weights
         memory += slope**2
         tagger.weights += weighs * rate * slope / np.sqrt(memory)
         tagger.bias += 0.5 * np.clip(error.sum() / count, -1, 1)
-        both = np.minimum(chance[1:], chance[:-1])[follows]  # upper bound; the chain forgets fast between clean tokens
-        stay = (target[1:] & target[:-1])[follows].sum() - (both * np.maximum(chance[1:], chance[:-1])[follows]).sum()
-        tagger.moves[1, 1] = np.clip(tagger.moves[1, 1] + 0.5 * stay / count, -4, 4)
+        # Moves are told apart by their differences alone: clean after clean stays at zero.
+        step = 0.5 * (linked - pairs[links].sum(axis=0)) / count
+        step[0, 0] = 0
+        tagger.moves = np.clip(tagger.moves + np.clip(step, -1, 1), -6, 6)
     chance, _ = tagger.marginals(tagger.bias + tagger.weights[features].sum(axis=1)[codes], sizes)
     x = np.stack([np.log(tagger.amount(chance, sizes) + 1e-4), np.ones(len(sizes))])
     fit = np.zeros(2)
@@ -198,22 +216,19 @@ def tag_toxic(docs: DataFrame, tagger: Tagger, id_column: str = "doc_id", text:
                 last = i
         return found
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tagger = sent.value
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 12 << 20):
-            texts, words = batch["text"].to_pylist(), _Words()
-            codes, sizes = _codes(texts, words)
-            scores = (tagger.bias + tagger.weights[words.features()].sum(axis=1))[codes] if len(codes) else np.empty(0)
-            chance, _ = tagger.marginals(scores, sizes)
+            texts = batch["text"].to_pylist()
+            score, chance, sizes = sent.value.judge(texts)
             ends = np.cumsum(sizes)
             toxic = chance > 0.5
             some = np.r_[0, np.cumsum(toxic)]
             found = [spans(t, toxic[e - n:e]) if some[e] > some[e - n] else [] for t, e, n in zip(texts, ends, sizes)]
-            yield pa.record_batch([batch["doc_id"], pa.array(tagger.score(tagger.amount(chance, sizes))),
+            yield pa.record_batch([batch["doc_id"], pa.array(score),
                                    pa.array(found, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))], ["doc_id", "score", "spans"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(score, "doc_id long, score double, spans array<struct<start:int,end:int>>")
+    return rows.mapInArrow(tag, "doc_id long, score double, spans array<struct<start:int,end:int>>")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +241,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that do not count as toxic."""
-    toxic = tag_toxic(docs, labelled_sample(docs, read(spark, data_dir, "labels"))).where("score >= 0.5")
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that do not count as toxic.
+
+    Every row is judged by its own text as it passes, so rows without a ``doc_id``, or
+    that repeat one, stay or go by themselves.  Null and empty texts stay.
+    """
+    sent = spark.sparkContext.broadcast(labelled_sample(docs, read(spark, data_dir, "labels")))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 12 << 20):
+            yield batch.filter(pa.array(sent.value.judge(batch["text"].to_pylist())[0] < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)

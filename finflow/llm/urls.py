@@ -16,6 +16,7 @@ DOMAIN_RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
+_MOST_BLOCKS = 1 << 21
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -45,7 +46,7 @@ def _place(key: Column, blocks: int) -> tuple[Column, Column]:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str]], listed: DataFrame, blocks: int = 1 << 15,
+    pages: DataFrame, rules: Sequence[tuple[str, str]], listed: DataFrame, blocks: int | None = None,
 ) -> DataFrame:
     """``pages`` (``page_id``, ``url``) with ``host``, ``path``, ``rule``, ``verdict`` and ``listed``.
 
@@ -54,18 +55,22 @@ def judge_urls(
     ``listed`` (a column ``url``) has their canonical form, else allowed.
 
     Rules and listed URLs are the keys of one blocked Bloom filter: ``blocks`` (a
-    power of two) words of 64 bits, a fixed size however long the list.  Each URL
+    power of two) words of 64 bits.  Without a number, there is a word for every four
+    keys, by which about one in fifty other URLs passes, but at most 16 MB of them, so
+    that the filter fits every task; a list of over eight million lets more pass.  Each URL
     looks up its canonical form, and its host's endings with its path's
     beginnings.  Only what the filter lets pass is joined with the keys, which
     removes its false positives.  URLs are judged once however often they occur.
     Null URLs and ones without ``://`` have an empty host and path and are
     allowed; null entries of the list are ignored.
     """
-    if blocks & (blocks - 1):
+    if blocks is not None and blocks & (blocks - 1):
         raise ValueError("blocks must be a power of two")
     spark = pages.sparkSession
     known = spark.createDataFrame(list(rules), "rule string, says string").select(F.concat(F.lit("rule "), "rule").alias("key"), "rule", "says")
     keys = known.unionByName(listed.where("url is not null").select(F.concat(F.lit("url "), canonical(F.col("url"))).alias("key")).distinct(), allowMissingColumns=True)
+    if blocks is None:
+        blocks = min(_MOST_BLOCKS, 1 << max(10, (keys.count() // 4).bit_length()))
     block, mask = _place(F.col("key"), blocks)
     words = keys.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("word"))
     dense = spark.range(blocks).withColumnRenamed("id", "block").join(words, "block", "left")

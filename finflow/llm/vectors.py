@@ -26,9 +26,8 @@ def _quantised(vectors: np.ndarray) -> tuple[np.ndarray, ...]:
     return scale[:, 0], codes, length(vectors), length(codes * scale), length(vectors - codes * scale)
 
 
-def _tile(queries: pa.Table, rows: pa.Table, k: int) -> tuple[np.ndarray, ...]:
-    """Each query's nearest rows in one tile: positions of the queries, ids and exact products."""
-    ids, q = _matrix(queries)
+def _tiles(queries: pa.Table, rows: pa.Table, k: int, at_once: int) -> list[np.ndarray]:
+    """Ids of the queries, of their nearest among ``rows`` and the exact products, ``at_once`` queries a tile."""
     others, x = _matrix(rows)
     order = np.argsort(others, kind="stable")
     others, x = others[order], x[order]
@@ -42,11 +41,20 @@ def _tile(queries: pa.Table, rows: pa.Table, k: int) -> tuple[np.ndarray, ...]:
     copy = place - np.flatnonzero(new)[number - 1]
     keep = np.sort(by_class[(turn <= k) & (copy < k)])
     others, x = others[keep], x[keep].astype(np.float64)
-    q = q.astype(np.float64)
-    (qs, qc, _, qn, qe), (xs, xc, xn, _, xe) = _quantised(q), _quantised(x)
     # Products of int8 codes are whole numbers that floats of this width hold exactly.
-    exact = np.float32 if q.shape[1] * 127 * 127 < 1 << 24 else np.float64
-    about = (qc.astype(exact) @ xc.astype(exact).T).astype(np.float64) * qs[:, None] * xs
+    exact = np.float32 if x.shape[1] * 127 * 127 < 1 << 24 else np.float64
+    scale, codes, length, _, lost = _quantised(x)
+    held = others, x, scale, codes.astype(exact).T, length, lost
+    found = [_tile(queries.slice(at, at_once), k, *held) for at in range(0, queries.num_rows, at_once)]
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def _tile(queries: pa.Table, k: int, others: np.ndarray, x: np.ndarray, xs: np.ndarray, xc: np.ndarray, xn: np.ndarray, xe: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One tile: codes first, then again on the vectors what may be among the ``k`` best."""
+    ids, q = _matrix(queries)
+    q = q.astype(np.float64)
+    qs, qc, _, qn, qe = _quantised(q)
+    about = (qc.astype(xc.dtype) @ xc).astype(np.float64) * qs[:, None] * xs
     slack = (np.outer(qn, xe) + np.outer(qe, xn)) * (1 + 1e-9) + 1e-12 * np.outer(qn + qe, xn)
     about[ids[:, None] == others] = -np.inf
     lower = about - slack
@@ -62,12 +70,13 @@ def _tile(queries: pa.Table, rows: pa.Table, k: int) -> tuple[np.ndarray, ...]:
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id", vector: str = "embedding",
-    queries_per_tile: int = 1024, rows_per_tile: int = 8192, fan_in: int = 32,
+    queries_per_tile: int = 1024, rows_per_tile: int = 8192, fan_in: int = 32, queries_per_task: int = 32_768,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` largest inner products of each query, itself left out.
 
-    Queries and vectors are dealt into blocks, and each pair of blocks is one tile
-    of the matrix product.  A tile is first computed on int8 codes, whose error is
+    Queries and vectors are dealt into blocks, and each pair of blocks is one task's
+    share of the matrix product.  A vector is sent once for every
+    ``queries_per_task`` queries, which the task goes through in tiles.  A tile is first computed on int8 codes, whose error is
     bounded by the lengths of what the codes leave out; pairs that may still be
     among the ``k`` best are computed again in double precision on the original
     vectors.  Answers are therefore exact.  Tiles' lists are merged by heaps,
@@ -86,7 +95,7 @@ def nearest(
 
     vectors, queries = rows(vectors), rows(queries).dropDuplicates(["id"])
     across = max(1, -(-vectors.count() // rows_per_tile))
-    down = max(1, -(-queries.count() // queries_per_tile))
+    down = max(1, -(-queries.count() // queries_per_task))
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.select("*", block(down).alias("q")).select("*", every(across).alias("part"))
@@ -98,7 +107,7 @@ def nearest(
     def tile(queries: pa.Table, rows: pa.Table) -> pa.Table:
         if not queries.num_rows or not rows.num_rows:
             return kinds.empty_table()
-        found = _tile(queries, rows, k)
+        found = _tiles(queries, rows, k, queries_per_tile)
         place = [np.full(len(found[0]), queries[c][0].as_py(), dtype=np.int32) for c in ("q", "part")]
         return pa.table([*place, *found], names=names)
 

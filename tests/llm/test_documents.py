@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -135,6 +136,23 @@ def test_toxic_words_are_found(documents):
     assert toxicity.tag_toxic(documents([]), tagger).count() == 0
 
 
+def test_chain_marginals_equal_a_full_enumeration():
+    pick = np.random.default_rng(9)
+    tagger = toxicity.Tagger(np.zeros(1), 0.0, pick.normal(size=(2, 2)))
+    sizes = np.array([3, 1, 5, 2])
+    scores = pick.normal(size=sizes.sum()) * 2
+    single, pairs = tagger.marginals(scores, sizes, linked=True)
+    for start, size in zip(np.cumsum(sizes) - sizes, sizes):
+        states = list(product((0, 1), repeat=int(size)))
+        weight = np.exp([sum(scores[start + t] * s for t, s in enumerate(path)) + sum(tagger.moves[a, b] for a, b in zip(path, path[1:])) for path in states])
+        weight /= weight.sum()
+        for t in range(size):
+            assert single[start + t] == pytest.approx(sum(w for w, path in zip(weight, states) if path[t]))
+            for a, b in product((0, 1), repeat=2):
+                if t:
+                    assert pairs[start + t, a, b] == pytest.approx(sum(w for w, path in zip(weight, states) if path[t - 1:t + 1] == (a, b)))
+
+
 def test_packing_places_all_pieces(documents):
     from tokenizers import Tokenizer
 

@@ -1,6 +1,7 @@
 """Page, URL and vector operators against plain versions on small rows."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from finflow.llm import pages, urls, vectors
 
@@ -29,6 +30,19 @@ def test_longest_rule_decides_and_the_list_comes_last(spark):
     assert urls.judge_urls(rows.limit(0), RULES, listed.limit(0)).count() == 0
 
 
+def test_filter_grows_with_its_list(spark):
+    """Of URLs that aren't listed, few may reach the join, however many are listed."""
+    names = lambda kind, n: spark.range(n).select(F.concat(F.lit(f"http://{kind}.org/"), "id").alias("url"), F.col("id").alias("page_id"))
+    judged = urls.judge_urls(names("clean", 2000).union(names("spam", 10)), RULES, names("spam", 200_000).select("url"))
+    assert judged.where("verdict = 'block'").count() == 10
+    keys = names("spam", 200_000).select(F.concat(F.lit("url "), urls.canonical(F.col("url"))).alias("key"))
+    blocks = 1 << 16
+    place, mask = urls._place(F.col("key"), blocks)
+    words = dict(keys.groupBy(place).agg(F.bit_or(mask)).collect())
+    probes = names("clean", 2000).select(F.concat(F.lit("url "), urls.canonical(F.col("url"))).alias("key")).select(place, mask).collect()
+    assert sum(words.get(b, 0) & m == m for b, m in probes) < 0.05 * len(probes)
+
+
 def test_nearest_equal_a_full_search(spark):
     pick = np.random.default_rng(4)
     found = pick.normal(size=(400, 8)).astype(np.float32)
@@ -37,7 +51,7 @@ def test_nearest_equal_a_full_search(spark):
     rows = [(i, v.tolist(), "x", 1) for i, v in enumerate(found)]
     odd = [(1000, None, "", 0), (1001, [0.0] * 8, "", 0), (1002, [float("nan")] * 8, "", 0), (1003, [None] * 8, "", 0), (None, [1.0] * 8, "", 0), (1004, [2.0, 1.0], "", 0)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, part string, q int")
-    got = vectors.nearest(table, table.where("vec_id % 20 = 0"), k=5, queries_per_tile=7, rows_per_tile=30, fan_in=3).collect()
+    got = vectors.nearest(table, table.where("vec_id % 20 = 0"), k=5, queries_per_tile=3, rows_per_tile=30, fan_in=3, queries_per_task=7).collect()
     exact = found.astype(float)
     for query in range(0, 400, 20):
         score = (exact[query] * exact).sum(axis=1)

@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finflow.llm.tables import read, slices
+from finflow.llm.tables import read, slices, stored
 from finflow.llm.urls import host_of
+from finflow.operators.quality import left_join_spread
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
@@ -224,7 +225,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     are merged like those of one host.  Repeated rows are each returned.
     """
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host_of(F.col("url")).alias("host"))
-    known = pages.join(common_branches(pages), "host", "left").select("page_id", "url", "html", "common")
+    # Written first, so that a small table goes to the pages and not the other way; else a large host is dealt out.
+    known = left_join_spread(pages, stored(common_branches(pages)), "host", ["page_id", "url"]).select("page_id", "url", "html", "common")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):

@@ -17,6 +17,8 @@ _SPACE = "▁"
 #: Pieces start with all their spaces, so what follows a run of spaces is encoded on its own.
 _CHUNK = re.compile(f"{_SPACE}+[^{_SPACE}]*")
 _MOST_CACHED = 1_000_000
+#: Chunks over this many characters, as in languages written without spaces, are encoded by themselves and not remembered.
+_LONG = 2_000
 
 
 class PieceCodec:
@@ -47,6 +49,8 @@ class PieceCodec:
         self.known: dict[str, bytes] = {}
         #: Pairs of pieces met so far, in order, and whether the second may follow the first.
         self.pairs, self.fits = np.array([np.iinfo(np.int64).max]), np.zeros(1, dtype=bool)
+        #: The same for pairs met in long chunks.
+        self.follows: dict[tuple[int, int], bool] = {}
 
     def _merges_to(self, parts: list[str]) -> bool:
         """Whether merging the characters of ``parts``, best pairs first, ends at just these parts."""
@@ -71,9 +75,12 @@ class PieceCodec:
             at = np.searchsorted(self.pairs, wanted)
         return self.fits[at]
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks together: index their text, look up every piece, and relax the edges by position."""
-        text = "\0".join(chunks) + "\0"
+    def _edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and piece of every occurrence of a piece in ``text``.
+
+        Characters without a piece of their own are edges too, with -2 for the piece;
+        zero characters have none.
+        """
         codes = np.frombuffer((text + "\0" * self.width).encode("utf-32-le", "surrogatepass"), np.uint32)
         suffixes = np.lib.stride_tricks.sliding_window_view(codes, self.width)[:len(text)].copy().view(f"<U{self.width}")[:, 0]
         order = np.argsort(suffixes)
@@ -87,7 +94,38 @@ class PieceCodec:
         single = np.ones(len(text), dtype=bool)
         single[start[end == start + 1]] = False
         alone = np.flatnonzero(single & (codes[:len(text)] != 0))
-        start, end, piece = np.r_[start, alone], np.r_[end, alone + 1], np.r_[piece, np.full(len(alone), -2)]
+        return np.r_[start, alone], np.r_[end, alone + 1], np.r_[piece, np.full(len(alone), -2)]
+
+    def _encode_long(self, chunk: str, window: int = 100_000) -> bytes:
+        """Ids of one long chunk: a window's edges at a time, relaxed in order of position."""
+        last, back = [-1] + [-3] * len(chunk), [0] * (len(chunk) + 1)
+        follows = self.follows
+        if len(follows) > 2 * _MOST_CACHED:
+            follows.clear()
+        for at in range(0, len(chunk), window):
+            start, end, piece = self._edges(chunk[at:at + window + self.width])
+            order = np.argsort(start, kind="stable")
+            order = order[:np.searchsorted(start[order], window)]
+            for i, j, now in zip((start[order] + at).tolist(), (end[order] + at).tolist(), piece[order].tolist()):
+                pair = last[i], now
+                if (fits := follows.get(pair)) is None:
+                    fits = follows[pair] = self._merges_to([self.pieces[x] for x in pair if x >= 0])
+                if fits:
+                    last[j], back[j] = now, i
+        ids, at = [], len(chunk)
+        while at:
+            ids += [last[at]] if last[at] >= 0 else [self.bytes[b] for b in reversed(chunk[at - 1].encode("utf-8", "surrogatepass"))]
+            at = back[at]
+        return np.array(ids[::-1], "<i4").tobytes()
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks together: index their text, look up every piece, and relax the edges by position."""
+        self.known.update((c, self._encode_long(c)) for c in chunks if len(c) > _LONG)
+        chunks = [c for c in chunks if len(c) <= _LONG]
+        if not chunks:
+            return
+        text = "\0".join(chunks) + "\0"
+        start, end, piece = self._edges(text)
         sizes = np.array([len(c) for c in chunks])
         first = np.cumsum(sizes + 1) - sizes - 1
         depth = end - first[np.searchsorted(first, start, side="right") - 1]
@@ -125,15 +163,18 @@ class PieceCodec:
         if len(self.known) + len(needed) > _MOST_CACHED:
             self.known.clear()
         new = [p for p in needed if p not in self.known]
-        for at in range(0, len(new), 100_000):
-            # A zero character separates chunks here; text around one is encoded in parts.
-            some = new[at:at + 100_000]
+        ends = np.cumsum([len(p) for p in new])
+        for some in np.split(np.array(new, dtype=object), np.flatnonzero(np.diff(ends // 1_000_000)) + 1):
+            # About a million characters at a time, as their suffixes take much room.  A zero character separates chunks here; text around one is encoded in parts.
             self._learn([p for p in some if "\0" not in p] or [_SPACE])
             for p in some:
                 if "\0" in p:
                     self._learn(pieces := [x for x in re.split("(\0)", p) if x and x != "\0"] or [_SPACE])
                     self.known[p] = b"".join(np.array([self.bytes[0]], "<i4").tobytes() if x == "\0" else self.known[x] for x in re.split("(\0)", p) if x)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, part)), dtype="<i4") for part in parts]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, part)), dtype="<i4") for part in parts]
+        for p in [p for p in new if len(p) > _LONG]:
+            del self.known[p]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for, without the space put before it."""

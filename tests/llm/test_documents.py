@@ -185,7 +185,9 @@ def test_pieces_equal_the_library(documents):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
-    rows = [*some_rows(), (110, "Hello   world\n\tnaïve ☃ 日本 \0 aaaaaaaaaaaa <s>")]
+    pick = random.Random(4)
+    unspaced = "".join(pick.choice(["the", "ung", "ation", "日本", "☃", "a", "q", "ö"]) for _ in range(60_000))
+    rows = [*some_rows(), (110, "Hello   world\n\tnaïve ☃ 日本 \0 aaaaaaaaaaaa <s>"), (111, unspaced), (112, "a" * 120_001), (113, f"x {unspaced[:3000]}\0{unspaced[:9]} y")]
     got = pieces.encode_pieces(documents(rows), path).collect()
     texts = dict(rows)
     assert all(r["ids"] == library.encode(texts[r["doc_id"]] or "") and r["restored"] for r in got) and len(got) == len(rows)

@@ -82,10 +82,11 @@ def _nearest(centres: list[tuple[float, float]]) -> Column:
         for i, (la, lo) in enumerate(centres)]))
 
 
-def kmeans_locations(df: DataFrame, k: int = 8, key: str = "activity_id", seed: int = 42, warm_up: int = 20) -> DataFrame:
+def kmeans_locations(df: DataFrame, k: int = 8, key: str = "activity_id", seed: int = 42, warm_up: int = 500) -> DataFrame:
     """Cluster project locations with k-means (Euclidean in degrees) run to a fixed point.
 
-    Spark ML's k-means finds good centres in ``warm_up`` rounds.  From there points
+    Spark ML's k-means, which keeps the points in memory, goes on until its centres rest
+    or ``warm_up`` rounds have passed.  From there points
     are assigned and centres set to the means of their points until no point changes
     its cluster, however many rounds that takes; each round is one aggregation to k
     rows.  A cluster that empties gets the point farthest from its centre.  With
@@ -100,7 +101,7 @@ def kmeans_locations(df: DataFrame, k: int = 8, key: str = "activity_id", seed:
         centres = sorted((r["lat"], r["lon"]) for r in distinct)
     else:
         feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
-        centres = [tuple(map(float, c)) for c in KMeans(k=k, seed=seed, maxIter=warm_up).fit(feats).clusterCenters()]
+        centres = [tuple(map(float, c)) for c in KMeans(k=k, seed=seed, maxIter=warm_up, tol=0.0).fit(feats).clusterCenters()]
         centres += [None] * (k - len(centres))
     return settle_clusters(pts, centres).select(key, "cluster", "centre_lat", "centre_lon")
 

@@ -73,30 +73,46 @@ def certified_cutoffs(
     ``confidence`` over all strata, rules and cutoffs together, the rules reject no
     more than ``most_false_rejections`` of a stratum's good documents: each rule
     gets an equal part of that share, and a cutoff is certified if seeing so few
-    good documents rejected would be rarer than the tests' equal part of the error
-    (exact binomial tail, Bonferroni correction).  Among certified cutoffs the one
-    that rejects the most bad documents beyond good ones is taken, the highest of
-    equals.  Only counts by stratum, rule and cutoff are gathered.
+    good documents rejected would be rarer than an equal part of the error for each
+    stratum and rule (exact binomial tail, Bonferroni correction).  A rule's cutoffs
+    are tested from the highest down until one fails.  Each rejects all that the one
+    before does, so none after a failure could pass, and the first wrong one is the
+    only one that can break the promise: trying many cutoffs needs no correction.
+
+    Strata with too few good documents to certify anything, even with none rejected,
+    are joined into one, for which the promise then holds as a whole; each is listed
+    with the joint cutoffs.  Among certified cutoffs the one that rejects the most
+    bad documents beyond good ones is taken, the highest of equals.  Only counts by
+    stratum, rule and cutoff are gathered.
     """
+    rate = most_false_rejections / len(RULES)
     levels = F.array(*map(F.lit, CUTOFFS))
     above = lambda value: F.size(F.filter(levels, lambda c: value > c))
     long = judged.where("good is not null").select("stratum", "good", F.explode(F.array(*(
         F.struct(F.lit(r).alias("rule"), above(F.coalesce(F.col(r), F.lit(0.0))).alias("level")) for r in RULES))).alias("x"))
     counts = long.groupBy("stratum", "x.rule", "x.level").agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    # Who is joined depends on the number of labels alone, never on what a rule rejects.
+    strata = F.size(F.collect_set("stratum").over(Window.partitionBy()))
+    enough = F.log((1 - confidence) / (strata * len(RULES))) / F.log(F.lit(1 - rate))
+    labelled = F.sum("good").over(Window.partitionBy("stratum", "rule"))
+    counts = counts.withColumn("alone", F.when(labelled >= enough, F.col("stratum")))
     # One row for every level, then sums from the highest level down.
-    whole = counts.groupBy("stratum", "rule").agg(F.map_from_entries(F.collect_list(F.struct("level", F.struct("good", "bad")))).alias("at"), F.sum("good").alias("n_good"))
-    tests = whole.select("stratum", "rule", "n_good", "at", F.explode(F.sequence(F.lit(1), F.lit(len(CUTOFFS)))).alias("level"))
-    over = lambda part: F.aggregate(F.sequence(F.col("level"), F.lit(len(CUTOFFS))), F.lit(0).cast("long"),
+    summed = counts.groupBy("alone", "rule", "level").agg(
+        F.sum("good").alias("good"), F.sum("bad").alias("bad"), F.collect_set("stratum").alias("strata"))
+    whole = summed.groupBy("alone", "rule").agg(
+        F.map_from_entries(F.collect_list(F.struct("level", F.struct("good", "bad")))).alias("at"), F.sum("good").alias("n_good"),
+        F.array_distinct(F.flatten(F.collect_list("strata"))).alias("strata"))
+    whole = whole.withColumn("families", F.count("*").over(Window.partitionBy()))
+    tests = whole.select("*", F.explode(F.sequence(F.lit(1), F.lit(len(CUTOFFS)))).alias("reached"))
+    over = lambda part: F.aggregate(F.sequence(F.col("reached"), F.lit(len(CUTOFFS))), F.lit(0).cast("long"),
                                     lambda total, i: total + F.coalesce(F.col("at")[i][part], F.lit(0)))
-    tests = tests.select("stratum", "rule", F.get(levels, F.col("level") - 1).alias("cutoff"), "n_good",
-                         over("good").alias("good_rejected"), over("bad").alias("bad_rejected"),
-                         F.count("*").over(Window.partitionBy()).alias("tests"))
-    rate = most_false_rejections / len(RULES)
-    sure = _log_binomial_tail(F.col("n_good"), F.col("good_rejected"), rate) <= F.log((1 - confidence) / F.col("tests"))
+    tests = tests.select("strata", "rule", F.get(levels, F.col("reached") - 1).alias("cutoff"), "n_good", "families",
+                         over("good").alias("good_rejected"), over("bad").alias("bad_rejected"))
+    sure = _log_binomial_tail(F.col("n_good"), F.col("good_rejected"), rate) <= F.log((1 - confidence) / F.col("families"))
     useful = tests.where(F.col("good_rejected") <= rate * F.col("n_good")).where(sure & (F.col("bad_rejected") > F.col("good_rejected")))
     best = F.max_by(F.struct("cutoff", "n_good", "good_rejected", "bad_rejected"), F.struct(F.col("bad_rejected") - F.col("good_rejected"), "cutoff"))
-    return useful.groupBy("stratum", "rule").agg(best.alias("best")).select("stratum", "rule", "best.*")
+    return useful.groupBy("strata", "rule").agg(best.alias("best")).select(F.explode("strata").alias("stratum"), "rule", "best.*")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, **promise: float) -> DataFrame:
@@ -104,8 +120,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **promise: float) -> DataF
 
     ``labels`` (``doc_id``, ``quality`` 1 or 0) serves as the holdout that certifies
     the cutoffs for each language.  Documents under 50 words, or with over half
-    their words in repeated runs, fail beforehand.  A language without enough
-    labels rejects nothing more.  Documents without a language form a stratum.
+    their words in repeated runs, fail beforehand.  Languages with few labels share
+    their cutoffs; one without any rejects nothing more.  Documents without a language form a stratum.
     Repeated rows are judged alike; labels without a known quality are ignored,
     and an id that is labelled both ways counts as good.  ``digest`` is a hash of
     text and language, which tells apart rows that share an id.

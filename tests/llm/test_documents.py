@@ -4,7 +4,9 @@ import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 from itertools import product
+from math import comb
 
 import numpy as np
 import pytest
@@ -96,6 +98,65 @@ def test_crowded_halves_keep_all_components():
             assert i == j or linked[int(i)] == linked[int(j)]
 
 
+def binomial_tail(n, k, rate):
+    """Chance of at most k hits in n draws, in exact fractions."""
+    rate = Fraction(rate).limit_denominator(10**6)
+    return float(sum(comb(n, i) * rate**i * (1 - rate) ** (n - i) for i in range(k + 1)))
+
+
+def plain_cutoffs(rows):
+    """Cutoffs of made-up labelled rows (stratum, good, share of symbols), tried from the highest down."""
+    rate, families = 0.05 / len(quality.RULES), len(quality.RULES)
+    good = Counter(s for s, g, _ in rows if g)
+    alone = {s: s if (1 - rate) ** good[s] <= 0.05 / (len({s for s, *_ in rows}) * families) else None for s, *_ in rows}
+    found = {}
+    for pool in set(alone.values()):
+        shares = [(g, x) for s, g, x in rows if alone[s] == pool]
+        options = []
+        for cutoff in reversed(quality.CUTOFFS):
+            lost, caught = (sum(x > cutoff for g, x in shares if g == which) for which in (True, False))
+            total = sum(g for g, _ in shares)
+            if lost > rate * total or binomial_tail(total, lost, rate) > 0.05 / (families * len(set(alone.values()))):
+                break
+            if caught > lost:
+                options.append((caught - lost, cutoff))
+        if options:
+            found.update({s: max(options)[1] for s in alone if alone[s] == pool})
+    return found
+
+
+def labelled_shares(spark, rows):
+    layout = "stratum string, good boolean, symbols double, repeated_lines double, repeated_words double, capitals double"
+    return spark.createDataFrame([(s, g, x, 0.0, None, 0.0) for s, g, x in rows], layout)
+
+
+def test_cutoffs_equal_a_plain_search(spark):
+    pick = random.Random(4)
+    rows = [(s, g, min(1.0, pick.expovariate(30 if g else 4))) for s, n in {"a": 900, "b": 470, "c": 300, "d": 250, "": 5}.items() for g in [True] * n + [False] * 60]
+    got = {r["stratum"]: r["cutoff"] for r in quality.certified_cutoffs(labelled_shares(spark, rows)).collect()}
+    assert got == plain_cutoffs(rows) and len(got) == 5 and got["c"] == got["d"] == got[""]
+    assert quality.certified_cutoffs(labelled_shares(spark, [])).count() == 0
+
+
+def test_460_good_documents_certify_a_cutoff_for_each_of_four_strata(spark):
+    rows = [(s, g, 0.0 if g else 0.5) for s in "abcd" for g in [True] * 460 + [False] * 5]
+    assert {(r["stratum"], r["n_good"]) for r in quality.certified_cutoffs(labelled_shares(spark, rows)).collect()} == {(s, 460) for s in "abcd"}
+
+
+def test_cutoffs_seldom_break_their_promise():
+    """Good documents whose rejected share falls from cutoff to cutoff: how often is one certified that rejects too many?"""
+    pick = np.random.default_rng(8)
+    rate, error, n = 0.05 / len(quality.RULES), 0.05, 3_000
+    most = max(k for k in range(60) if binomial_tail(n, k, rate) <= error)
+    true = np.linspace(0.001, 0.05, len(quality.CUTOFFS))  # share of good documents above each cutoff, highest cutoff first
+    broken = 0
+    for _ in range(4_000):
+        lost = np.searchsorted(np.sort(pick.random(n)), true)
+        certified = int((np.cumsum(lost > most) == 0).sum())
+        broken += certified > 0 and true[certified - 1] > rate
+    assert broken / 4_000 <= error
+
+
 def test_measures_and_certified_cutoffs(spark, documents):
     rows = some_rows()
     measured = quality.text_measures(documents(rows)).select("row.doc_id", "measures.*").collect()

@@ -63,14 +63,14 @@ def filter_finished(df: DataFrame, statuses=FINISHED_STATUSES, col: str = "statu
     return df.where(F.col(col).isin(list(statuses)))
 
 
-def filter_amount(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
+def amount_predicates(col: str, lo=None, hi=None) -> list[Column]:
     """Amount range, both ends inclusive; rows with a NULL or NaN amount always drop."""
     preds = [present(col)]
     if lo is not None:
         preds.append(F.col(col) >= F.lit(float(lo)))
     if hi is not None:
         preds.append(F.col(col) <= F.lit(float(hi)))
-    return where_all(df, preds)
+    return preds
 
 
 def year_range_predicate(col: str, first: int | None, last: int | None) -> Column:
@@ -149,10 +149,7 @@ class Selection:
         if self.modality is not None:
             preds.append(F.col("modality") == F.lit(self.modality))
         # Range filters always run: even unbounded they drop missing amounts and dates.
-        preds.append(present(value_col))
-        if self.amount is not None:
-            lo, hi = self.amount
-            preds.append(F.col(value_col).between(float(lo), float(hi)))
+        preds += amount_predicates(value_col, *(self.amount or ()))
         first, last = self.years if self.years is not None else (None, None)
         preds.append(year_range_predicate(time_col, first, last))
         if text_col is not None:
@@ -176,14 +173,14 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return global_positions(vals, ["value"]).select(F.col("position").cast("int").alias("position"), "value")
 
 
-def value_bounds(df: DataFrame, cols) -> DataFrame:
-    """One row with the minimum and maximum of each column (NaN skipped)."""
+def value_bounds(df: DataFrame, cols) -> list[Column]:
+    """Aggregates for the minimum and maximum of each column (NaN skipped)."""
     types = dict(df.dtypes)
     aggs = []
     for c in cols:
         v = F.nanvl(F.col(c), F.lit(None).cast("double")) if types[c] in ("double", "float") else F.col(c)
         aggs += [F.min(v).alias(f"{c}_min"), F.max(v).alias(f"{c}_max")]
-    return df.agg(*aggs)
+    return aggs
 
 
 def facet_options(df: DataFrame, facets: dict[str, Column | None], extra: dict[str, list[str]] | None = None) -> DataFrame:

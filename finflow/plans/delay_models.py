@@ -65,10 +65,6 @@ def delay_regressor(train: DataFrame, seed: int = 7) -> PipelineModel:
     return Pipeline(stages=_stages(gbt)).fit(_with_flags(train))
 
 
-def _mae(df: DataFrame, pred: str) -> DataFrame:
-    return df.agg(F.avg(F.abs(F.col(pred) - F.col("delay_years"))))
-
-
 def train_delay_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the delay regressor on the training fold and report held-out predictions.
 

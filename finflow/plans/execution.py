@@ -20,7 +20,7 @@ from finflow.operators.selection import (
     highlight,
     region_predicate,
 )
-from finflow.operators.stats import box_stats, exact_quantiles
+from finflow.operators.stats import box_stats, exact_quantiles, joint_max
 from finflow.plans.common import table
 
 
@@ -43,7 +43,7 @@ def execution_scatter(
     rows = complete_cases(filter_finished(rows), ["planned_years", "actual_years"])
     rows = highlight(rows, "sector", list(sectors), "sector_label", OTHER_LABEL)
     kept = rows.select("activity_id", "planned_years", "actual_years", "sector_label", "status")
-    axis_max = kept.agg(F.max(F.greatest("planned_years", "actual_years"))).scalar()
+    axis_max = joint_max(kept, ["planned_years", "actual_years"]).scalar()
     return kept.withColumn("axis_max", axis_max)
 
 

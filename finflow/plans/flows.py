@@ -10,7 +10,7 @@ from finflow.functions.numeric import nan_to_null, present
 from finflow.operators.composition import share_of_total, stack_series
 from finflow.operators.ledger import unique_payments
 from finflow.operators.periods import order_periods, period_growth, period_totals
-from finflow.operators.selection import Selection
+from finflow.operators.selection import Selection, scale_amount
 from finflow.plans.common import SQL_PRESENT, SQL_TXN_ON, dated_commitments, table, with_txn_on
 from finflow.session import published_dir, written
 
@@ -27,14 +27,8 @@ def commitment_flows(commitments: DataFrame, grain: str, selection: Selection |
     else:
         rows = selection.apply(with_txn_on(commitments))
     totals = period_totals(rows.select("txn_on", "value_usd"), "txn_on", "value_usd", grain)
-    return order_periods(
-        totals.select(
-            "period_end",
-            "period",
-            F.col("value_usd").cast("double").alias("value_usd"),
-            (F.col("value_usd") / F.lit(1e6)).alias("value_usd_millions"),
-        )
-    )
+    totals = totals.select("period_end", "period", F.col("value_usd").cast("double").alias("value_usd"))
+    return order_periods(scale_amount(totals, "value_usd", "value_usd_millions"))
 
 
 def flows_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finflow.functions.numeric import nan_to_null, present, safe_ratio
-from finflow.operators.selection import facet_options, where_all
+from finflow.operators.selection import facet_options, value_bounds, where_all
 from finflow.plans.common import SQL_PRESENT, SQL_TXN_ON, dated_commitments, table, with_txn_on
 from finflow.sources.tables import PORTFOLIO_TABLES, load_portfolio_tables, portfolio_summary
 
@@ -33,15 +33,9 @@ def filter_bounds(commitments: DataFrame, region=None, modality=None, countries=
     if countries is not None:
         preds.append(F.col("country").isin(list(countries)) if countries else F.lit(False))
     rows = where_all(with_txn_on(commitments), preds)
-    v = nan_to_null(F.col("value_usd"))
     year = F.when(present("value_usd"), F.year("txn_on"))
-    return rows.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min(v).alias("amount_min"),
-        F.max(v).alias("amount_max"),
-        F.min(year).cast("int").alias("year_min"),
-        F.max(year).cast("int").alias("year_max"),
-    )
+    rows = rows.select(F.col("value_usd").alias("amount"), year.cast("int").alias("year"))
+    return rows.agg(F.count(F.lit(1)).alias("n_rows"), *value_bounds(rows, ["amount", "year"]))
 
 
 def commitment_filter_bounds(

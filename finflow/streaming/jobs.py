@@ -111,6 +111,10 @@ def start_payment_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str, av
 def start_project_balances(commitments: DataFrame, payments: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False, name=None) -> StreamingQuery:
     """Keep each project's committed, paid and remaining amount current from two feeds.
 
+    Each batch adds the new balances of the projects it touched, so what is written
+    grows with what arrives and not with the number of projects; :func:`read_balances`
+    gives the current ones.  A batch that is run again after a failure adds the same
+    balances again.  Each output folder belongs to one checkpoint.
     ``payments`` holds each payment once: stream the table that :func:`start_payment_dedup` writes.
     """
     amount, none = F.coalesce(nan_to_null("value_usd"), F.lit(0.0)), F.lit(0.0)
@@ -119,8 +123,18 @@ def start_project_balances(commitments: DataFrame, payments: DataFrame, out_dir:
     sums = moves.groupBy("activity_id").agg(
         F.sum("c").alias("committed_usd"), F.sum("p").alias("disbursed_usd"), F.sum("n").alias("n_payments"))
     q = sums.withColumn("balance_usd", F.col("committed_usd") - F.col("disbursed_usd"))
-    writer = q.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(out_dir))
-    return _start(writer, checkpoint_dir, available_now, name)
+
+    def add_changes(changed: DataFrame, batch: int) -> None:
+        changed.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(out_dir)
+
+    return _start(q.writeStream.outputMode("update").foreachBatch(add_changes), checkpoint_dir, available_now, name)
+
+
+def read_balances(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every project's balance as of the last batch that touched it."""
+    changes = spark.read.parquet(out_dir)
+    balance = F.struct(*(c for c in changes.columns if c not in ("activity_id", "batch")))
+    return changes.groupBy("activity_id").agg(F.max_by(balance, "batch").alias("latest")).select("activity_id", "latest.*")
 
 
 def monthly_payments_query(stream: DataFrame, lateness: str = "45 days") -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from finflow.functions.dates import iso_date
 from finflow.operators.geo import settle_clusters
-from finflow.plans import delay_models, flows, forecasts, growth, portfolio, quality, sectors, summaries
+from finflow.operators.explore import profile_columns
+from finflow.plans import dashboard, delay_models, flows, forecasts, growth, portfolio, quality, sectors, summaries
 from finflow.plans.common import table
 from finflow.session import published_dir
-from finflow.sources.tables import SCHEMAS
+from finflow.sources.tables import SCHEMAS, load_portfolio_tables
 from finflow.streaming import jobs
 
 
@@ -85,6 +86,40 @@ def test_predictions_use_the_saved_delay_model(spark, sf001, out_dir):
     assert all(abs(r.planned_years + r.predicted_delay_years - r.predicted_actual_years) < 1e-9 for r in rows)
 
 
+def test_predictions_order_modalities_like_their_known_delays(spark, sf001, out_dir):
+    known = delay_models.labelled(delay_models.approval_features(table(spark, sf001, "activities")))
+    means = {r.modality: r.mean for r in known.groupBy("modality").agg(F.avg("delay_years").alias("mean"), F.count("*").alias("n")).where("n >= 100").collect()}
+    modality = table(spark, sf001, "activities").select("activity_id", "modality")
+    predicted = {r.modality: r.mean for r in delay_models.predict_delay_open_projects(spark, sf001).join(modality, "activity_id")
+                 .groupBy("modality").agg(F.avg("predicted_delay_years").alias("mean")).collect()}
+    pairs = [(a, b) for a in means for b in means if means[a] - means[b] >= 0.1]
+    assert pairs and all(predicted[a] > predicted[b] for a, b in pairs)
+
+
+def test_missing_columns_of_all_tables_are_named_at_once(spark, sf0001, out_dir):
+    for name, gone in (("activities", "country"), ("commitments", "value_usd"), ("disbursements", None)):
+        df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        (df.drop(gone) if gone else df).write.parquet(os.path.join(out_dir, f"{name}.parquet"))
+    with pytest.raises(ValueError, match="activities lacks country; commitments lacks value_usd$"):
+        load_portfolio_tables(spark, out_dir, ("activities", "commitments", "disbursements"), register=False)
+
+
+def test_a_failing_page_leaves_the_others_published(spark, sf0001, out_dir):
+    def broken(spark, data_dir):
+        raise RuntimeError("no such page")
+
+    pages = {"flows_by_year": flows.flows_by_year, "broken": broken}
+    written = dashboard.refresh_dashboard_tables(spark, sf0001, out_dir, pages).collect()
+    assert [tuple(r) for r in written] == [("flows_by_year", flows.flows_by_year(spark, sf0001).count())]
+
+
+def test_profiled_ranges_skip_missing_values(spark):
+    rows = [(3, float("nan"), "b", None), (-1, 2.5, "", None), (None, -4.0, "é", None), (3, None, None, None)]
+    got = profile_columns(spark.createDataFrame(rows, "n int, x double, t string, nothing date"), "made_up").collect()
+    assert {r.column_name: (r.min_value, r.max_value, r.n_missing, r.n_distinct) for r in got} == {
+        "n": ("-1", "3", 1, 2), "x": ("-4.0", "2.5", 2, 2), "t": ("", "é", 1, 3), "nothing": (None, None, 4, 0)}
+
+
 def test_conformed_commitments_find_their_country_by_name_code_and_project(spark, out_dir):
     folder = os.path.join(out_dir, "in")
     write = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))

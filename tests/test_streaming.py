@@ -67,5 +67,7 @@ def test_balances_count_each_payment_once_over_two_feeds_and_a_restart(spark, ou
         jobs.start_project_balances(
             jobs.read_feed(spark, place("c", "*"), "commitments"), jobs.read_feed(spark, place("once"), "disbursements"),
             place("out"), place("k2"), available_now=True).awaitTermination()
-    got = {tuple(r) for r in jobs.read_published(spark, place("out")).collect()}
-    assert got == {(1, 20.0, 3.0, 2, 17.0), (2, 0.0, 0.0, 0, 0.0), (5, 0.0, 0.0, 1, 0.0)}
+    got = sorted(tuple(r) for r in jobs.read_balances(spark, place("out")).collect())
+    assert got == [(1, 20.0, 3.0, 2, 17.0), (2, 0.0, 0.0, 0, 0.0), (5, 0.0, 0.0, 1, 0.0)]
+    # Project 5 was not touched by the second part, so its balance was written once.
+    assert spark.read.parquet(place("out")).where("activity_id = 5").count() == 1

@@ -31,12 +31,13 @@ def noisy_words(doc: int | None, text: str | None, one_in: int) -> Counter[bytes
     """
     words = Counter(letter_runs(text))
     prefix = zlib.crc32(f"{doc}:".encode())
-    for word in list(words):
-        mark = zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), prefix)
-        if mark % one_in == 0:
-            at = mark % len(word)
-            count = words.pop(word)
-            words[word[:at] + word[at + 1:]] += count
+    marks = ((word, zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), prefix)) for word in words)
+    # All are taken out before any comes back, since a shortened word may equal another one that loses a letter.
+    mistaken = [(word, words[word], mark % len(word)) for word, mark in marks if mark % one_in == 0]
+    for word, _, _ in mistaken:
+        del words[word]
+    for word, count, at in mistaken:
+        words[word[:at] + word[at + 1:]] += count
     return words
 
 

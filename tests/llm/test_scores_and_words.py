@@ -85,6 +85,12 @@ def test_words_are_counted_with_their_planted_mistakes(documents):
     assert any(w not in "".join(pool).lower() for w in got), "no mistake was planted"
 
 
+@pytest.mark.parametrize("text", ["balancces balances balances", "balances balancces balances"])
+def test_a_word_loses_one_letter_only(text):
+    """In document 3549, made up for this, both words lose a letter, and the first one then equals the second."""
+    assert spelling.noisy_words(3549, text, 199) == {b"balances": 1, b"blances": 2}
+
+
 @pytest.mark.parametrize("spread", [np.arange(1, 31), np.repeat(np.arange(1, 16), 2), 10.0 ** -np.arange(30), np.r_[np.ones(4), np.zeros(26)]])
 def test_directions_solve_the_singular_value_problem(spread):
     pick = np.random.default_rng(1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finflow.functions.numeric import is_floating, nan_to_null
 from finflow.operators.ledger import committed_by_activity, unique_payments
-from finflow.operators.quality import left_join_spread, trim_space
+from finflow.operators.quality import trim_space
 from finflow.operators.stats import exact_quantiles
 from finflow.plans.common import SQL_TXN_ON, dated_commitments, publish, table, with_txn_on
 from finflow.session import written
@@ -30,15 +30,17 @@ def conform_commitments(spark: SparkSession, data_dir: str, out_dir: str | None
     by_label = countries.groupBy(F.col("country_name").alias("_label")).agg(entry.alias("_by_project"))
     projects = table(spark, data_dir, "activities").select(
         "activity_id", F.col("country").alias("_label"), F.col("modality").alias("_modality"), F.col("sector").alias("_sector"))
-    projects = projects.join(by_label, "_label", "left").drop("_label")
 
     c = table(spark, data_dir, "commitments")
     stored = c.columns
     c = c.withColumn("_name", F.lower(trim_space("country"))).join(by_name, "_name", "left")
     c = c.join(by_code, c["country_code"] == by_code["_code"], "left")
-    c = left_join_spread(c, projects, "activity_id", ["txn_ref", "txn_date", "value_usd", "published_at"])
-    found = F.coalesce("_by_name", "_by_code", "_by_project")
-    c = with_txn_on(c)
+    c = with_txn_on(c).select(*stored, "txn_on", F.coalesce("_by_name", "_by_code").alias("_entry"))
+    # Only rows that lack something travel to their project; adaptive execution splits up a project with very many.
+    lacking = F.col("_entry").isNull() | F.col("modality").isNull() | F.col("sector").isNull()
+    filled = c.where(lacking).join(projects, "activity_id", "left").join(by_label, "_label", "left")
+    c = c.where(~lacking).unionByName(filled.drop("_label"), allowMissingColumns=True)
+    found = F.coalesce("_entry", "_by_project")
     repaired = {
         "region": F.when(found.isNotNull(), found["region"]).otherwise(F.col("region")),
         "country": F.coalesce(found["country_name"], "country"),

@@ -136,6 +136,40 @@ def test_conformed_commitments_find_their_country_by_name_code_and_project(spark
     assert [(r.country, r.country_code, r.region, r.modality) for r in got if r.activity_id == 2] == [("Atlantis", "XX", "North", None)]
 
 
+def shuffled_rows(plan) -> int:
+    """Rows that all shuffles of an executed plan have written."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if plan.getClass().getSimpleName().endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.getClass().getSimpleName() == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_only_incomplete_commitments_travel_to_their_project(spark, out_dir, monkeypatch):
+    folder = os.path.join(out_dir, "in")
+    save = lambda name, df: df.select(*(df[f.name].cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                        for f in SCHEMAS[name])).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    save("countries", spark.createDataFrame([("BR", "Brazil", "South")], "country_code string, country_name string, region string"))
+    save("activities", spark.range(20_000).selectExpr("id activity_id", "'Brazil' country", "concat('Loan ', id) modality", "concat('Sector ', id) sector"))
+    save("commitments", spark.range(30_000).selectExpr(
+        "id % 20000 activity_id", "if(id % 1000 = 1, null, 'Brazil') country", "if(id % 1000 = 2, null, 'Grant') modality", "if(id % 1000 = 3, null, 'Water') sector"))
+    monkeypatch.setattr(portfolio, "publish", lambda df, *_: df)
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for limit in limits:  # the country list is small enough to be sent whole, the projects are not
+        spark.conf.set(limit, "20000")
+    try:
+        conformed = portfolio.conform_commitments(spark, folder)
+        rows = conformed.collect()
+        moved = shuffled_rows(conformed._jdf.queryExecution().executedPlan())
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+    assert len(rows) == 30_000 and all(r.country == "Brazil" for r in rows)
+    assert sum(r.modality.startswith("Loan") for r in rows) == sum(r.sector.startswith("Sector") for r in rows) == 30
+    assert 20_000 < moved < 20_200
+
+
 def test_forecasts_beat_repeating_last_year_and_use_no_later_payment(spark, sf001, out_dir):
     rows = forecasts.forecast_disbursements_by_country(spark, sf001, out_dir).toPandas()
     errors = spark.read.parquet(os.path.join(out_dir, "disbursement_forecast_errors")).first()

@@ -271,3 +271,17 @@ def test_model_beats_word_frequencies(documents):
     held = [r for r in got.values() if r["held_out"] and r["doc_id"] < 300]
     assert sum(r["score"] > r["base_score"] for r in held) > 0.9 * len(held)
     assert language_model.score_texts(documents([]), F.lit(False), table_bits=16).count() == 0
+
+
+def test_styles_are_found_among_all_texts(documents):
+    """Of three made-up languages, one has few texts, all of them long."""
+    pick = random.Random(3)
+    syllables = ["ka", "lo", "mi"], ["sch", "ung", "er"], ["żby", "wąz", "ćpó"]
+    text = lambda kind, words: " ".join("".join(pick.choices(syllables[kind], k=2)) for _ in range(words))
+    rows = [(i, text(i % 2, 60)) for i in range(1200)] + [(i, text(2, 4000)) for i in range(1200, 1230)] + [(2000, None), (2001, "")]
+    styles = language_model.text_styles(documents(rows), 4)
+    nearest = [int((styles @ language_model._letters(t or "")).argmax()) for _, t in rows[:1230]]
+    kinds = set(nearest[0:1200:2]), set(nearest[1:1200:2]), set(nearest[1200:])
+    assert all(kinds) and not (kinds[0] & kinds[1] or kinds[0] & kinds[2] or kinds[1] & kinds[2])
+    assert len(language_model.text_styles(documents([]))) == 1
+    assert np.isfinite(language_model.text_styles(documents([(1, "one text")] * 5))).all()

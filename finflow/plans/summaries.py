publish_commitment_cube: count projects by marks, not by pairs

Symptom: The cube spilled to disk, because each task held every pair of a project and one of the 16 groupings.
Evidence: On 22 million commitments (0.7 GB, 3 GB heap, 64 MB partitions) the step that makes these pairs wrote 2039 of 2580 MB shuffled, and the pairs caused 3136 of 3384 MB spilled.
Fix: Mark one row of each project in every group after sorting the project's rows, add the marks up per combination of labels, and make the subtotals from those few rows.
Effect: at 1 GB of input CPU 1007 -> 514 s, shuffle 3.08 -> 1.16 GB, spill 1.80 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 789 -> 1041 MB; at 6 GB of input CPU 4773 -> 1503 s, shuffle 19.16 -> 6.72 GB, spill 11.98 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 1292 -> 1445 MB; with hot keys, at 1 GB of input CPU 1008 -> 510 s, shuffle 2.98 -> 1.13 GB, spill 1.75 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 789 -> 1044 MB.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finflow.functions.numeric import nan_to_null
@@ -10,6 +13,38 @@ from finflow.operators.selection import where_all
 from finflow.plans.common import SQL_TXN_ON, dated_commitments, publish, table
 
 CUBE_DIMENSIONS = ("year", "country", "modality", "sector")
+#: Sort orders whose beginnings are, between them, all combinations of fewer than four dimensions.
+_CUBE_ORDERS = (
+    ("year", "modality", "country", "sector"),
+    ("country", "sector", "year", "modality"),
+    ("year", "country", "modality", "sector"),
+    ("country", "modality", "sector", "year"),
+    ("modality", "sector", "year", "country"),
+    ("sector", "year", "country", "modality"),
+)
+
+
+def _grouped_by(dimensions) -> str:
+    return ",".join(d for d in CUBE_DIMENSIONS if d in dimensions)
+
+
+def _mark_projects(projects: DataFrame) -> DataFrame:
+    """Mark one row of each project in every group of the cube, so that counting the marks counts projects.
+
+    ``projects`` has one row per project and labels.  There is a column of marks for
+    each combination of dimensions; rows without a project are never marked.
+    """
+    # The last order that begins with a combination marks it, so that the earlier sorts carry few marks.
+    marked_by = {_grouped_by(order[:n]): (order, n) for order in _CUBE_ORDERS for n in range(len(order))}
+    for order in _CUBE_ORDERS:
+        before = F.lag(F.struct("activity_id", *order[:-1])).over(Window.partitionBy("activity_id").orderBy(*order))
+        marks = {}
+        for name, (by, n) in marked_by.items():
+            if by == order:
+                same = [F.col("_before")[c].eqNullSafe(F.col(c)) for c in ("activity_id", *order[:n])]
+                marks[f"first by {name}"] = F.col("activity_id").isNotNull() & ~reduce(and_, same)
+        projects = projects.withColumn("_before", before).withColumns(marks).drop("_before")
+    return projects.withColumn(f"first by {_grouped_by(CUBE_DIMENSIONS)}", F.col("activity_id").isNotNull())
 
 
 def commitment_cube(commitments: DataFrame) -> DataFrame:
@@ -18,12 +53,19 @@ def commitment_cube(commitments: DataFrame) -> DataFrame:
     ``grouped_by`` names the dimensions that a row is about, which tells a missing
     label from a dimension that is summed over.  Commitments are first added up by
     project, so that a project with very many of them weighs little in what follows.
+    Then each project is marked once in every group, which leaves only sums: the
+    subtotals come from one row per combination of labels, not from the projects.
     """
     rows = dated_commitments(commitments, need_value=False).withColumn("year", F.year("txn_on"))
     projects = rows.groupBy(*CUBE_DIMENSIONS, "activity_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(nan_to_null("value_usd")).alias("value_usd"))
+    marked = _mark_projects(projects)
+    marks = [c for c in marked.columns if c not in projects.columns]
+    labels = marked.groupBy(*CUBE_DIMENSIONS).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("value_usd").alias("value_usd"), *[F.count_if(F.col(m)).alias(m) for m in marks])
     named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS])
-    return projects.cube(*CUBE_DIMENSIONS).agg(
-        named.alias("grouped_by"), F.sum("n_rows").alias("n_rows"), F.count_distinct("activity_id").alias("n_activities"),
+    return labels.cube(*CUBE_DIMENSIONS).agg(
+        named.alias("grouped_by"), F.sum("n_rows").alias("n_rows"),
+        F.coalesce(*[F.when(F.concat(F.lit("first by "), named) == m, F.sum(m)) for m in marks]).alias("n_activities"),
         F.coalesce(F.sum("value_usd"), F.lit(0.0)).alias("value_usd"),
     ).select("grouped_by", *CUBE_DIMENSIONS, "n_rows", "n_activities", "value_usd")
 

@@ -170,6 +170,29 @@ def test_only_incomplete_commitments_travel_to_their_project(spark, out_dir, mon
     assert 20_000 < moved < 20_200
 
 
+def test_cube_counts_each_project_once_and_sends_subtotals_per_label_only(spark):
+    labels = [None, "", "a", "b"]
+    rows = [(i % 997 if i % 50 else None, ("2020-01-01", "2021-05-05", "soon")[i % 3], labels[i % 4], labels[i // 4 % 4], labels[i // 16 % 4],
+             (1.0, -2.0, None, float("nan"))[i % 7 % 4]) for i in range(12_000)] * 2
+    cube = summaries.commitment_cube(spark.createDataFrame(
+        rows, "activity_id long, txn_date string, country string, modality string, sector string, value_usd double"))
+    expected = {}
+    for project, date, *names, value in rows:
+        if date != "soon":
+            whole = dict(zip(summaries.CUBE_DIMENSIONS, (int(date[:4]), *names)))
+            for k in range(16):
+                kept = [d for i, d in enumerate(whole) if k >> i & 1]
+                group = expected.setdefault((",".join(kept), *(whole[d] if d in kept else None for d in whole)), [0, set(), 0.0])
+                group[0] += 1
+                group[1] |= {project} - {None}
+                group[2] += value if value is not None and value == value else 0.0
+    got = cube.collect()
+    assert len(got) == len(expected) and {tuple(r[:5]): tuple(r[5:]) for r in got} == {k: (n, len(p), v) for k, (n, p, v) in expected.items()}
+    projects = len({r[:5] for r in rows if r[1] != "soon"})
+    # Per project and labels at most once for each of the first two steps; the rest is per labels and task.
+    assert shuffled_rows(cube._jdf.queryExecution().executedPlan()) < 4 * projects
+
+
 def test_forecasts_beat_repeating_last_year_and_use_no_later_payment(spark, sf001, out_dir):
     rows = forecasts.forecast_disbursements_by_country(spark, sf001, out_dir).toPandas()
     errors = spark.read.parquet(os.path.join(out_dir, "disbursement_forecast_errors")).first()

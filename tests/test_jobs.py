@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from finflow.functions.dates import iso_date
 from finflow.operators.geo import settle_clusters
 from finflow.operators.explore import profile_columns
+from finflow.operators.quality import copies
 from finflow.plans import dashboard, delay_models, flows, forecasts, growth, portfolio, quality, sectors, summaries
 from finflow.plans.common import table
 from finflow.session import published_dir
@@ -136,14 +137,14 @@ def test_conformed_commitments_find_their_country_by_name_code_and_project(spark
     assert [(r.country, r.country_code, r.region, r.modality) for r in got if r.activity_id == 2] == [("Atlantis", "XX", "North", None)]
 
 
-def shuffled_rows(plan) -> int:
-    """Rows that all shuffles of an executed plan have written."""
+def shuffled_rows(plan, metric: str = "shuffleRecordsWritten") -> int:
+    """Rows (or what else ``metric`` counts) that all shuffles of an executed plan have written."""
     if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
-        return shuffled_rows(plan.executedPlan())
+        return shuffled_rows(plan.executedPlan(), metric)
     if plan.getClass().getSimpleName().endswith("QueryStageExec"):
-        return shuffled_rows(plan.plan())
-    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.getClass().getSimpleName() == "ShuffleExchangeExec" else 0
-    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+        return shuffled_rows(plan.plan(), metric)
+    own = plan.metrics().apply(metric).value() if plan.getClass().getSimpleName() == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i), metric) for i in range(plan.children().size()))
 
 
 def test_only_incomplete_commitments_travel_to_their_project(spark, out_dir, monkeypatch):
@@ -170,6 +171,25 @@ def test_only_incomplete_commitments_travel_to_their_project(spark, out_dir, mon
     assert 20_000 < moved < 20_200
 
 
+def test_copies_are_counted_and_rows_that_occur_once_stay_in_place(spark):
+    rows = spark.range(20_000).selectExpr("id", "sha2(string(id), 512) text")
+    counted = copies(rows.unionAll(rows.where("id % 1000 = 0")).unionAll(rows.where("id = 3000")))
+    assert {(r.id, r.n_copies) for r in counted.where("n_copies > 1").collect()} == {(i, 3 if i == 3000 else 2) for i in range(0, 20_000, 1000)}
+    found = counted.collect()
+    assert len(found) == 20_000 and len({r.text for r in found}) == 20_000
+    assert shuffled_rows(counted._jdf.queryExecution().executedPlan(), "shuffleBytesWritten") < 20_000 * 64 / 2  # the texts alone have 64 bytes each
+
+
+def test_copies_of_odd_values(spark):
+    nan = float("nan")
+    rows = [(None, None, None)] * 2 + [("", nan, {"a": 1})] * 3 + [("x", 0.0, None), ("x", -0.0, None), ("y", -0.0, None), (None, 1.0, None), ("x ", 0.0, None)]
+    df = spark.createDataFrame(rows, "t string, v double, m map<string, int>")
+    counted = copies(df)
+    assert counted.columns == ["t", "v", "m", "n_copies"] and dict(counted.dtypes)["n_copies"] == "bigint"
+    assert sorted(map(str, counted.collect())) == sorted(map(str, df.groupBy("t", "v", "m").count().withColumnRenamed("count", "n_copies").collect()))
+    assert copies(df.limit(0)).count() == 0
+
+
 def test_cube_counts_each_project_once_and_sends_subtotals_per_label_only(spark):
     labels = [None, "", "a", "b"]
     rows = [(i % 997 if i % 50 else None, ("2020-01-01", "2021-05-05", "soon")[i % 3], labels[i % 4], labels[i // 4 % 4], labels[i // 16 % 4],

@@ -148,10 +148,10 @@ def near_duplicates(
     Fingerprints at most ``most_bits`` (up to 3) bits apart are linked;
     ``component_id`` is the smallest ``doc_id`` that links reach.  Equal
     fingerprints count as one node from the start.  With three bits to spare over
-    two 32-bit halves, one half differs in one bit at most, so every fingerprint
-    sends each of its halves, and all variants of it with one bit flipped, to
-    where equal halves meet; there the rest is verified.  What leaves such a place
-    is a spanning forest, never all pairs.
+    two 32-bit halves, one half differs in one bit at most.  That bit is set in one
+    of the two, so every fingerprint sends each of its halves, and all variants of
+    it with one set bit cleared, to where equal halves meet; there the rest is
+    verified.  What leaves such a place is a spanning forest, never all pairs.
 
     Null and empty texts have fingerprint zero.  Rows that repeat a ``doc_id``
     are each kept; rows without one join a component but never name it (null if
@@ -161,15 +161,17 @@ def near_duplicates(
         raise ValueError("most_bits must be between 0 and 3")
     rows = checkpointed(fingerprints(docs, id_column, text, shingle_words))
     nodes = rows.groupBy("bits").agg(F.min("doc_id").alias("node")).where("node is not null")
-    low = F.col("bits").bitwiseAND(0x7FFFFFFF).bitwiseOR(F.shiftrightunsigned("bits", 31).bitwiseAND(1) * F.lit(1 << 31))
-    high = F.shiftrightunsigned("bits", 32)
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << bit) for bit in range(32)))
+    # Bits 0 to 63 are cleared in their half; -1 and 64 stand for the lower and upper half as they are.
+    bit = F.col("bit")
+    own = bit.isin(-1, 64)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    left = F.when(own, F.col("bits")).otherwise(F.col("bits").bitwiseAND(F.bitwise_not(mask)))
     # The upper half's values are told from the lower's by being negative.
-    halves = nodes.select("bits", "node", F.explode(flips).alias("flip"), low.alias("low"), high.alias("high")).select(
-        "bits", "node", (F.col("flip") == 0).alias("own"),
-        F.explode(F.array(F.col("low").bitwiseXOR(F.col("flip")), -1 - F.col("high").bitwiseXOR(F.col("flip")))).alias("half"))
-    edges = (halves.repartition("half").sortWithinPartitions("half", F.desc("own"))
-             .mapInArrow(lambda batches: _links(batches, most_bits), "a long, b long"))
+    half = F.when(bit < 32, F.shiftrightunsigned(F.shiftleft(left, 32), 32)).otherwise(-1 - F.shiftrightunsigned(left, 32))
+    variants = nodes.select("bits", "node", F.explode(F.sequence(F.lit(-1), F.lit(64))).alias("bit")).where(
+        own | (F.col("bits").bitwiseAND(mask) != 0))
+    edges = (variants.repartition(half).select(half.alias("half"), "bits", "node", own.alias("own"))
+             .sortWithinPartitions("half", F.desc("own")).mapInArrow(lambda batches: _links(batches, most_bits), "a long, b long"))
     named = connected_components(edges)
     classes = nodes.join(named, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return rows.join(classes, "bits", "left").select(

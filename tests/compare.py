@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with the same result computed by DuckDB."""
+"""Helpers that compare a Spark result with the same result computed by DuckDB, and count what it shuffled."""
 
 from __future__ import annotations
 
@@ -58,3 +58,13 @@ def assert_same(spark_df, data_dir: str, sql: str, rel_tol: float = 1e-9):
                 assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1.5e-6), (a, b)
             else:
                 assert x == y, (a, b)
+
+
+def shuffled_rows(plan, metric: str = "shuffleRecordsWritten") -> int:
+    """Rows (or what else ``metric`` counts) that all shuffles of an executed plan have written."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan(), metric)
+    if plan.getClass().getSimpleName().endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan(), metric)
+    own = plan.metrics().apply(metric).value() if plan.getClass().getSimpleName() == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i), metric) for i in range(plan.children().size()))

@@ -11,6 +11,7 @@ from math import comb
 import numpy as np
 import pytest
 import xxhash
+from compare import shuffled_rows
 from pyspark.sql import functions as F
 
 from finflow.llm import language_model, packing, pieces, quality, simhash, substrings, toxicity
@@ -81,6 +82,27 @@ def test_one_row_of_each_group_stays(spark, documents):
     assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted({rows[i] for i in (0, 1, 4, 6, 7)}, key=str)
 
 
+def test_every_way_to_differ_in_three_bits_links_and_half_the_variants_suffice(spark, monkeypatch):
+    """Made-up fingerprints: random ones, each with a copy of which one to three bits are flipped."""
+    pick = np.random.default_rng(3)
+    first = pick.integers(0, 1 << 63, 3000, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    first[:2] = 0, (1 << 64) - 1
+    flips = [sum(1 << int(b) for b in pick.choice(64, 1 + i % 3, replace=False)) for i in range(len(first))]
+    bits = np.concatenate([first, first ^ np.array(flips, dtype=np.uint64)]).view(np.int64).tolist()
+    rows, moved = spark.createDataFrame(list(enumerate(bits)), "doc_id long, bits long"), []
+
+    def watched(edges, components=simhash.connected_components):
+        edges.collect()
+        moved.append(shuffled_rows(edges._jdf.queryExecution().executedPlan()))
+        return components(edges)
+
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: rows)
+    monkeypatch.setattr(simhash, "connected_components", watched)
+    got = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(rows).collect()}
+    assert got == {i: i % 3000 for i in range(6000)}
+    assert moved[0] < 6000 * 40
+
+
 def test_crowded_halves_keep_all_components():
     pick = np.random.default_rng(5)
     bits = np.unique(np.concatenate([[np.uint64(7)], *([np.uint64(7) ^ np.bitwise_or.reduce(

@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from compare import shuffled_rows
 from pyspark.sql import functions as F
 
 from finflow.functions.dates import iso_date
@@ -137,16 +138,6 @@ def test_conformed_commitments_find_their_country_by_name_code_and_project(spark
     assert [(r.country, r.country_code, r.region, r.modality) for r in got if r.activity_id == 2] == [("Atlantis", "XX", "North", None)]
 
 
-def shuffled_rows(plan, metric: str = "shuffleRecordsWritten") -> int:
-    """Rows (or what else ``metric`` counts) that all shuffles of an executed plan have written."""
-    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
-        return shuffled_rows(plan.executedPlan(), metric)
-    if plan.getClass().getSimpleName().endswith("QueryStageExec"):
-        return shuffled_rows(plan.plan(), metric)
-    own = plan.metrics().apply(metric).value() if plan.getClass().getSimpleName() == "ShuffleExchangeExec" else 0
-    return own + sum(shuffled_rows(plan.children().apply(i), metric) for i in range(plan.children().size()))
-
-
 def test_only_incomplete_commitments_travel_to_their_project(spark, out_dir, monkeypatch):
     folder = os.path.join(out_dir, "in")
     save = lambda name, df: df.select(*(df[f.name].cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
